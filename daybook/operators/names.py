@@ -60,8 +60,14 @@ def load_vocabulary(vocab: DataFrame, max_rows: int = MAX_VOCABULARY):
     return sorted((int(r.ordinal), r.name, r.n, r.s) for r in rows)
 
 
-def canonical_names(names: DataFrame, vocabulary, column: str = "exercise_name") -> DataFrame:
-    """For each row of `names`, the best vocabulary name (ties: lowest ordinal) and its score."""
+def canonical_names(names: DataFrame, vocabulary, column: str = "exercise_name", uses: str = "uses") -> DataFrame:
+    """For each row of `names`, the best vocabulary name (ties: lowest ordinal) and its score.
+
+    `names` holds one row per distinct name with its count in `uses`. The
+    vocabulary column is tied to that aggregate, so a later filter on the
+    score cannot be pushed below the aggregation and rerun the scoring for
+    every raw row.
+    """
     entries = F.array(*[
         F.struct(F.lit(o).alias("ordinal"), F.lit(name).alias("name"), F.lit(n).alias("n"), F.lit(s).alias("s"))
         for o, name, n, s in vocabulary
@@ -77,13 +83,14 @@ def canonical_names(names: DataFrame, vocabulary, column: str = "exercise_name")
     )
     best = F.array_max(scored)
     return (
-        names.select(column, a.alias("a"))
-        .select(column, "a", sorted_words(F.col("a")).alias("sa"), entries.alias("vocab"))
-        .select(column, best.alias("best"))
-        .select(column, F.col("best.name").alias("canonical"), F.col("best.score").alias("score"))
+        names.select(column, uses, a.alias("a"))
+        .select(column, uses, "a", sorted_words(F.col("a")).alias("sa"),
+                F.when(F.col(uses) > 0, entries).alias("vocab"))
+        .select(column, uses, best.alias("best"))
+        .select(column, F.col("best.name").alias("canonical"), F.col("best.score").alias("score"), uses)
     )
 
 
 def canonicalize(sets: DataFrame, vocabulary) -> DataFrame:
-    """One row per distinct exercise_name of `sets` with its canonical name and score."""
-    return canonical_names(sets.select("exercise_name").distinct(), vocabulary)
+    """One row per distinct exercise_name of `sets`: canonical name, score and number of rows (uses)."""
+    return canonical_names(sets.groupBy("exercise_name").agg(F.count("*").alias("uses")), vocabulary)

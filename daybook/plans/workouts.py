@@ -55,7 +55,8 @@ def vocabulary(spark: SparkSession, folder: str):
 
 def canonicalize_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw stored exercise name with its closest standard name and score."""
-    return nm.canonicalize(tables.read(spark, folder, "workout_sets"), vocabulary(spark, folder))
+    return nm.canonicalize(tables.read(spark, folder, "workout_sets"), vocabulary(spark, folder)).select(
+        "exercise_name", "canonical", "score")
 
 
 def enrich_sets(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
@@ -108,7 +109,7 @@ def exercise_progress(spark: SparkSession, folder: str, exercise_name: str = "Be
 def unknown_exercise_names(spark: SparkSession, folder: str, min_score: int = 80) -> DataFrame:
     """Raw stored names that match no standard name well, with their set counts."""
     sets = tables.read(spark, folder, "workout_sets")
-    return wo.unknown_names(nm.canonicalize(sets, vocabulary(spark, folder)), sets, min_score)
+    return wo.unknown_names(nm.canonicalize(sets, vocabulary(spark, folder)), min_score)
 
 
 def approx_top_exercises(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
