@@ -30,12 +30,19 @@ CALLOUT_KEY = ["owner_id", "metric", "date", "check"]
 
 
 def source_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """New files of one input table as a stream (files named ``<name>.parquet`` or inside such a folder)."""
-    schema = spark.read.parquet(tables.table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """New files of one input table as a stream.
+
+    The table ``<folder>/<name>.parquet`` is either a folder that files land
+    in, or a single file (then its parent folder is watched for that name).
+    """
+    path = tables.table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if store.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, process) -> None:
