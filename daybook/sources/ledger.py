@@ -99,21 +99,33 @@ def parse_ledger_lines(docs: DataFrame, currency: str = "₹", opening_marker: s
         F.transform(F.slice("block", 2, F.greatest(F.size("block") - 1, F.lit(0))),
                     lambda x, i: F.struct((i + 1).alias("p"), x.alias("raw")))
     )
+
+    def parse(c):
+        t = strip(c["raw"])
+        number = F.regexp_replace(F.regexp_extract(t, posting_re, 2), ",", "")
+        return F.struct(
+            c["p"].alias("p"), c["raw"].alias("raw"),
+            F.regexp_like(t, F.lit(posting_re)).alias("is_posting"),
+            F.regexp_extract(t, posting_re, 1).alias("account"),
+            F.when(F.regexp_like(number, F.lit(AMOUNT_RE)), number.try_cast("decimal(18,2)")).alias("amount"),
+        )
+
+    # Lines are parsed inside the block array and exploded afterwards, so
+    # filters on the parsed columns never re-run the line regexes.
     rows = (
         _blocks(docs)
         .where(~marker & F.regexp_like(header, F.lit(HEADER_RE)))
         .select("owner_id", "doc_id", "block_no", "s", "block", date.alias("date"),
                 strip(F.regexp_extract(header, HEADER_RE, 2)).alias("description"))
-        .select("owner_id", "doc_id", "block_no", "s", "date", "description", F.explode(candidates).alias("c"))
+        .select("owner_id", "doc_id", "block_no", "s", "date", "description",
+                F.explode(F.transform(candidates, parse)).alias("c"))
+        .where(F.col("date").isNull() | F.col("c.is_posting"))
         .select("owner_id", "doc_id", "block_no", (F.col("s") + F.col("c.p") + 1).alias("line_no"),
-                "date", "description", F.col("c.raw").alias("raw"))
-        .withColumn("t", strip(F.col("raw")))
-        .where(F.col("date").isNull() | F.regexp_like(F.col("t"), F.lit(posting_re)))
+                "date", "description", F.col("c.raw").alias("raw"), F.col("c.account").alias("account"),
+                F.col("c.amount").alias("amount"))
     )
-    account = F.regexp_extract(F.col("t"), posting_re, 1)
-    number = F.regexp_replace(F.regexp_extract(F.col("t"), posting_re, 2), ",", "")
-    parts = F.split(account, ":")
-    amount = F.when(F.regexp_like(number, F.lit(AMOUNT_RE)), number.try_cast("decimal(18,2)"))
+    parts = F.split(F.col("account"), ":")
+    amount = F.col("amount")
     reason = (
         F.when(F.col("date").isNull(), F.lit("bad_date"))
         .when(F.size(parts) >= 4, F.lit("too_many_levels"))

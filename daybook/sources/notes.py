@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import WS, lines, strip
+from daybook.tables import spread
 
 FILE_RE = "^([0-9]{4}-[0-9]{2}-[0-9]{2})[.]md$"
 TASK_RE = f"(?s)- \\[x\\] ([0-9]{{2}}):([0-9]{{2}}) - ([0-9]{{2}}):([0-9]{{2}})(?::|{WS})*(.*)$"
@@ -44,38 +45,51 @@ def latest_versions(day_notes: DataFrame) -> DataFrame:
 
 
 def parse_note_lines(notes: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Parse notes (owner_id, doc_id, file_name, text) dated start..as_of into block and reject rows (``kind``)."""
+    """Parse notes (owner_id, doc_id, file_name, text) dated start..as_of into block and reject rows (``kind``).
+
+    Task lines are picked and parsed inside each document's line array and
+    only then exploded, so later filters on the parsed columns (category,
+    activity) stay above the explode instead of re-running the line regexes.
+    """
     dated = notes.select("owner_id", "doc_id", note_date(F.col("file_name")).alias("date"), "text").where(
         F.col("date").between(F.lit(start), F.lit(as_of))
     )
-    exploded = (
-        dated.select("owner_id", "doc_id", "date", F.posexplode(lines(F.col("text"))).alias("pos", "raw"))
-        .where(F.contains("raw", F.lit("- [x] ")) & F.regexp_like("raw", F.lit(TASK_RE)))
-    )
+    numbered = F.transform(lines(F.col("text")), lambda x, i: F.struct((i + 1).alias("line_no"), x.alias("raw")))
+    tasks = F.filter(numbered, lambda x: F.contains(x["raw"], F.lit("- [x] ")) & F.regexp_like(x["raw"], F.lit(TASK_RE)))
+
+    def parse(x):
+        raw = x["raw"]
+
+        def part(i):
+            return F.regexp_extract(raw, TASK_RE, i).cast("int")
 
-    def part(i):
-        return F.regexp_extract("raw", TASK_RE, i).cast("int")
+        sh, sm, eh, em = part(1), part(2), part(3), part(4)
+        label = strip(F.regexp_replace(F.regexp_extract(raw, TASK_RE, 5), DONE_MARK_RE, ""))
+        return F.struct(x["line_no"].alias("line_no"), raw.alias("raw"), sh.alias("sh"), sm.alias("sm"),
+                        eh.alias("eh"), em.alias("em"), label.alias("activity"))
 
-    sh, sm, eh, em = part(1), part(2), part(3), part(4)
-    label = strip(F.regexp_replace(F.regexp_extract("raw", TASK_RE, 5), DONE_MARK_RE, ""))
+    exploded = dated.select(
+        "owner_id", "doc_id", "date", F.explode(F.transform(tasks, parse)).alias("t")
+    ).select("owner_id", "doc_id", "date", "t.*")
+    sh, sm, eh, em = F.col("sh"), F.col("sm"), F.col("eh"), F.col("em")
     start_min = sh * 60 + sm
     end_min = eh * 60 + em
     reason = (
         F.when((sh > 23) | (eh > 23) | (sm > 59) | (em > 59), F.lit("bad_clock"))
-        .when(label == "", F.lit("empty_label"))
+        .when(F.col("activity") == "", F.lit("empty_label"))
     )
     return exploded.select(
-        "owner_id", "doc_id", (F.col("pos") + 1).alias("line_no"), "date",
+        "owner_id", "doc_id", "line_no", "date",
         start_min.alias("start_min"), end_min.alias("end_min"),
         F.pmod(end_min - start_min, F.lit(1440)).alias("duration_min"),
-        label.alias("activity"), "raw", reason.alias("reason"),
+        "activity", "raw", reason.alias("reason"),
         F.when(reason.isNull(), F.lit("block")).otherwise(F.lit("reject")).alias("kind"),
     )
 
 
 def note_lines(day_notes: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Block and reject rows of the latest version of every note dated start..as_of."""
-    parsed = parse_note_lines(day_notes.select("owner_id", "doc_id", "file_name", "text"), start, as_of)
+    parsed = parse_note_lines(spread(day_notes.select("owner_id", "doc_id", "file_name", "text")), start, as_of)
     return parsed.join(latest_versions(day_notes), "doc_id", "left_semi")
 
 
