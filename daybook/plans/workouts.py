@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook import tables
 from daybook.operators import names as nm
+from daybook.operators.clusters import name_clusters
 from daybook.operators import workouts as wo
 from daybook.sources import workout_logs as wl
 
@@ -115,3 +116,8 @@ def unknown_exercise_names(spark: SparkSession, folder: str, min_score: int = 80
 def approx_top_exercises(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
     """Raw exercise names used by at least 1% of stored sets, with counts and shares."""
     return wo.top_names(tables.read(spark, folder, "workout_sets"), support)
+
+
+def exercise_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw stored exercise names grouped into clusters of near-identical spellings."""
+    return name_clusters(tables.read(spark, folder, "workout_sets"))
