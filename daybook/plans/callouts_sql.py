@@ -4,9 +4,9 @@ SERIES_CTE = """
 series AS (
   SELECT owner_id, metric, day, v AS value FROM (
     SELECT owner_id, metric, day,
-           arg_max(CASE WHEN isnan(value) THEN NULL ELSE value END,
+           arg_max({'v': CASE WHEN isnan(value) THEN NULL ELSE value END},
                    (recorded_at, CASE WHEN isnan(value) OR value IS NULL THEN 0 ELSE 1 END,
-                    CASE WHEN isnan(value) THEN NULL ELSE value END)) AS v
+                    CASE WHEN isnan(value) THEN NULL ELSE value END)).v AS v
     FROM metric_days GROUP BY owner_id, metric, day)
   WHERE v IS NOT NULL
 ),
