@@ -46,16 +46,25 @@ def _share_factor(shares) -> Column:
     return expr
 
 
-def apply_shares(postings: DataFrame, shares=DEFAULT_SHARES) -> DataFrame:
-    """Multiply amounts by their share (half of a home loan by default); others unchanged.
+def shared_amount(shares=DEFAULT_SHARES) -> Column:
+    """The amount times its share (half of a home loan by default); others unchanged.
 
     The rule list is a handful of literals compiled into one CASE expression.
     """
     factor = _share_factor(shares)
-    amount = F.when(factor.isNull(), F.col("amount")).otherwise(
+    return F.when(factor.isNull(), F.col("amount")).otherwise(
         (F.col("amount") * factor.cast("decimal(4,3)")).cast("decimal(18,2)")
     )
-    return postings.withColumn("amount", amount)
+
+
+def is_spend() -> Column:
+    """level1 in (Expenses, Assets) and level2 not Banking, a null level2 kept (null-safe)."""
+    return F.col("level1").isin(*SPEND_LEVEL1) & ~F.col("level2").eqNullSafe(NON_SPEND_LEVEL2)
+
+
+def apply_shares(postings: DataFrame, shares=DEFAULT_SHARES) -> DataFrame:
+    """Replace each amount by its shared amount."""
+    return postings.withColumn("amount", shared_amount(shares))
 
 
 def spend_only(postings: DataFrame, shares=DEFAULT_SHARES) -> DataFrame:
@@ -64,11 +73,7 @@ def spend_only(postings: DataFrame, shares=DEFAULT_SHARES) -> DataFrame:
     level1 in (Expenses, Assets) and level2 not Banking; a null level2 is kept
     (null-safe comparison).
     """
-    return (
-        apply_shares(postings, shares)
-        .where(F.col("level1").isin(*SPEND_LEVEL1) & ~F.col("level2").eqNullSafe(NON_SPEND_LEVEL2))
-        .select(*SPEND_COLUMNS)
-    )
+    return apply_shares(postings, shares).where(is_spend()).select(*SPEND_COLUMNS)
 
 
 def without_loans(spend: DataFrame, exclude_loans: bool = True) -> DataFrame:

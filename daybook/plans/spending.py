@@ -99,6 +99,11 @@ def monthly_spend(spark: SparkSession, folder: str, exclude_loans: bool = False)
     return sp.monthly_spend(sp.without_loans(spend(spark, folder), exclude_loans))
 
 
+def current_spend_by_month(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Spending per owner and month from spend rows dated up to as_of (the burn-rate basis)."""
+    return sp.monthly_spend(spend(spark, folder, as_of))
+
+
 def weighted_burn(spark: SparkSession, folder: str) -> DataFrame:
     """Every month's weighted burn rate per owner."""
     return sp.weighted_burn(monthly_spend(spark, folder))
@@ -156,13 +161,26 @@ def expense_breakdown_report(
         rows = base
     else:
         raise ValueError(f"view must be 'default' or 'all', not {view!r}")
+    if level not in sp.LEVELS:
+        raise ValueError(f"level must be one of {sp.LEVELS}, not {level!r}")
     rows = sp.without_loans(rows, exclude_loans)
-    label = period_label(F.col("date"), period)
-    total = rows.groupBy("owner_id", label.alias("period_label")).agg(F.sum("amount").alias("amount")).select(
-        "owner_id", F.lit("total").alias("panel"), "period_label", F.lit(None).cast("string").alias("category"), "amount")
-    by_level = sp.spend_by_level(rows, period, level).select(
-        "owner_id", F.lit("by_level").alias("panel"), "period_label", "category", "amount")
-    drill = sp.category_drilldown(rows, category, period).select(
-        "owner_id", F.lit("drilldown").alias("panel"), "period_label", F.col("level3").alias("category"), "amount")
-    return total.unionByName(by_level).unionByName(drill).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
-
+    # All panels come from one pass: grouping sets over (period), (period, level) and
+    # (period, drilldown), where drilldown is null outside the chosen category and
+    # wraps level3 so that a null level3 stays a group of its own.
+    in_drill = (F.col("level1") == "Expenses") & (F.col("level2") == category)
+    keyed = rows.select(
+        "owner_id", period_label(F.col("date"), period).alias("period_label"),
+        F.col(level).alias("level_value"),
+        F.when(in_drill, F.struct(F.col("level3").alias("v"))).alias("drill"),
+        "amount",
+    )
+    grouped = keyed.groupingSets(
+        [["owner_id", "period_label"], ["owner_id", "period_label", "level_value"],
+         ["owner_id", "period_label", "drill"]],
+        "owner_id", "period_label", "level_value", "drill",
+    ).agg(F.sum("amount").cast("decimal(18,2)").alias("amount"), F.grouping_id().alias("g"))
+    # grouping_id bits (level_value, drill): 3 = period only, 1 = by level, 2 = by drilldown.
+    panel = F.when(F.col("g") == 3, "total").when(F.col("g") == 1, "by_level").otherwise("drilldown")
+    category_col = F.when(F.col("g") == 1, F.col("level_value")).when(F.col("g") == 2, F.col("drill.v"))
+    return grouped.where((F.col("g") != 2) | F.col("drill").isNotNull()).select(
+        "owner_id", panel.alias("panel"), "period_label", category_col.alias("category"), "amount")

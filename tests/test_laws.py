@@ -92,4 +92,21 @@ def test_overview_measures_agree_with_reports(spark, folder):
     for r in spending.monthly_net_report(spark, folder).collect():
         o = overview[(r.owner_id, r.month)]
         assert (o.payins, o.net) == (r.payins, r.net)
+    spend = {(r.owner_id, r.month): r.amount for r in spending.current_spend_by_month(spark, folder).collect()}
+    assert all(o.spend == spend.get(k, 0) for k, o in overview.items())
 
+
+
+def test_breakdown_panels_equal_separate_totals(spark, folder):
+    from daybook.functions.calendar import period_label
+    from daybook.operators import spending as sp
+
+    rows = sp.without_loans(sp.default_spend(spending.spend(spark, folder)), True)
+    label = period_label(F.col("date"), "monthly")
+    total = rows.groupBy("owner_id", label.alias("period_label")).agg(F.sum("amount").alias("amount")).select(
+        "owner_id", F.lit("total").alias("panel"), "period_label", F.lit(None).cast("string").alias("category"), "amount")
+    by_level = sp.spend_by_level(rows).select("owner_id", F.lit("by_level").alias("panel"), "period_label", "category", "amount")
+    drill = sp.category_drilldown(rows).select(
+        "owner_id", F.lit("drilldown").alias("panel"), "period_label", F.col("level3").alias("category"), "amount")
+    want = total.unionByName(by_level).unionByName(drill).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    assert rows_of_spark(spending.expense_breakdown_report(spark, folder)) == rows_of_spark(want)
