@@ -152,7 +152,8 @@ def name_clusters(sets: DataFrame) -> DataFrame:
     """One row per distinct raw exercise_name: its cluster (smallest normalised name) and cluster size."""
     raw = sets.select("exercise_name").distinct().withColumn("node", normalize_name(F.col("exercise_name")))
     nodes = raw.select("node").distinct().select("node", F.col("node").alias("n"), sorted_words(F.col("node")).alias("s"))
-    labels = components(nodes, name_links(nodes))
+    # The links are computed once and checkpointed: every propagation round reads them.
+    labels = components(nodes, name_links(nodes).checkpoint())
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     return raw.join(labels, "node").join(sizes, "label").select(
         "exercise_name", F.col("label").alias("cluster"), "cluster_size")
