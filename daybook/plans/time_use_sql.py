@@ -1,11 +1,12 @@
 """Reference SQL (DuckDB dialect) stating what the time-use and topic jobs return."""
 
-_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_TASK = rf"- \[x\] ([0-9]{{2}}):([0-9]{{2}}) - ([0-9]{{2}}):([0-9]{{2}})(?::|{_WS})*(.*)$"
+WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_TASK = rf"- \[x\] ([0-9]{{2}}):([0-9]{{2}}) - ([0-9]{{2}}):([0-9]{{2}})(?::|{WS})*(.*)$"
 
 
-def _strip(x: str) -> str:
-    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+def strip_sql(x: str) -> str:
+    """SQL trimming the same white space as the Spark parsers."""
+    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
 
 
 NOTES_CTE = rf"""
@@ -30,7 +31,7 @@ tasks AS (
   SELECT owner_id, doc_id, line_no, date, raw,
          CAST(regexp_extract(raw, '{_TASK}', 1) AS INTEGER) AS sh, CAST(regexp_extract(raw, '{_TASK}', 2) AS INTEGER) AS sm,
          CAST(regexp_extract(raw, '{_TASK}', 3) AS INTEGER) AS eh, CAST(regexp_extract(raw, '{_TASK}', 4) AS INTEGER) AS em,
-         {_strip(f"regexp_replace(regexp_extract(raw, '{_TASK}', 5), '{_WS}✅.*$', '')")} AS activity
+         {strip_sql(f"regexp_replace(regexp_extract(raw, '{_TASK}', 5), '{WS}✅.*$', '')")} AS activity
   FROM note_lines WHERE regexp_matches(raw, '{_TASK}')
 ),
 blocks AS (
@@ -87,7 +88,7 @@ WITH arrs AS (
 ),
 raw AS (SELECT owner_id, doc_id, unnest(arr) AS raw, unnest(generate_series(1, len(arr))) AS line_no FROM arrs),
 flagged AS (
-  SELECT *, {_strip('raw')} AS t, ({_strip('raw')} = '---') AS dash FROM raw
+  SELECT *, {strip_sql('raw')} AS t, ({strip_sql('raw')} = '---') AS dash FROM raw
 ),
 skips AS (
   SELECT *, coalesce(sum(CASE WHEN dash THEN 1 ELSE 0 END) OVER (
@@ -95,10 +96,10 @@ skips AS (
   FROM flagged
 ),
 cleaned AS (
-  SELECT owner_id, doc_id, line_no, {_strip("replace(replace(t, '[[', ''), ']]', '')")} AS u
+  SELECT owner_id, doc_id, line_no, {strip_sql("replace(replace(t, '[[', ''), ']]', '')")} AS u
   FROM skips WHERE NOT dash AND NOT skipping AND t <> ''
 )
-SELECT owner_id, doc_id, line_no, {_strip("regexp_replace(u, '^[0-9]+[.]', '')")} AS topic
+SELECT owner_id, doc_id, line_no, {strip_sql("regexp_replace(u, '^[0-9]+[.]', '')")} AS topic
 FROM cleaned
 WHERE NOT (starts_with(u, '#') OR starts_with(u, 'Pasted image') OR ends_with(u, 'png'))
-  AND {_strip("regexp_replace(u, '^[0-9]+[.]', '')")} <> ''"""
+  AND {strip_sql("regexp_replace(u, '^[0-9]+[.]', '')")} <> ''"""

@@ -18,6 +18,16 @@ CASES = [
     (workouts.duplicate_log_submissions, workouts_sql.DUPLICATE_LOG_SUBMISSIONS_SQL),
     (workouts.weekly_training_streaks, workouts_sql.WEEKLY_TRAINING_STREAKS_SQL),
     (workouts.approx_top_exercises, workouts_sql.APPROX_TOP_EXERCISES_SQL),
+    (workouts.canonicalize_names, workouts_sql.CANONICALIZE_NAMES_SQL),
+    (workouts.unknown_exercise_names, workouts_sql.UNKNOWN_EXERCISE_NAMES_SQL),
+    (workouts.enrich_sets, workouts_sql.ENRICH_SETS_SQL),
+    (workouts.volume_progression, workouts_sql.VOLUME_PROGRESSION_SQL),
+    (workouts.weekly_muscle_volume, workouts_sql.WEEKLY_MUSCLE_VOLUME_SQL),
+    (workouts.personal_bests, workouts_sql.PERSONAL_BESTS_SQL),
+    (workouts.workout_log_ingest, workouts_sql.WORKOUT_LOG_INGEST_SQL),
+    (workouts.append_sets, workouts_sql.APPEND_SETS_SQL),
+    (workouts.exercise_summary, workouts_sql.EXERCISE_SUMMARY_SQL),
+    (workouts.exercise_progress, workouts_sql.EXERCISE_PROGRESS_SQL),
 ]
 
 
