@@ -168,11 +168,20 @@ WORKOUT_LOG_INGEST_SQL = _WITH_SETS + (
 APPEND_SETS_SQL = _WITH_SETS + (
     "SELECT owner_id, log_id, date, line_no, exercise_name, set_number, weight_kg, reps, volume FROM parsed_sets")
 
-EXERCISE_SUMMARY_SQL = _WITH_SETS + """
+
+
+def _mean2(cents: str) -> str:
+    """Mean of an integer column in hundredths, rounded half to even, as a double (exact integer arithmetic)."""
+    q, r, n = f"(sum({cents}) // count(*))", f"(sum({cents}) % count(*))", "count(*)"
+    up = f"(CASE WHEN 2 * {r} > {n} OR (2 * {r} = {n} AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"CAST({q} + {up} AS DOUBLE) / 100"
+
+
+EXERCISE_SUMMARY_SQL = _WITH_SETS + f"""
 SELECT owner_id, exercise_name,
-       CAST(round_even(avg(volume::DECIMAL(38,10)), 2) AS DOUBLE) AS volume_mean, CAST(max(volume) AS DOUBLE) AS volume_max,
-       CAST(sum(volume) AS DOUBLE) AS volume_sum, CAST(round_even(avg(weight_kg::DECIMAL(38,10)), 2) AS DOUBLE) AS weight_mean,
-       CAST(max(weight_kg) AS DOUBLE) AS weight_max, CAST(round_even(avg(reps::DECIMAL(38,10)), 2) AS DOUBLE) AS reps_mean,
+       {_mean2('CAST(volume * 100 AS HUGEINT)')} AS volume_mean, CAST(max(volume) AS DOUBLE) AS volume_max,
+       CAST(sum(volume) AS DOUBLE) AS volume_sum, {_mean2('CAST(weight_kg * 100 AS HUGEINT)')} AS weight_mean,
+       CAST(max(weight_kg) AS DOUBLE) AS weight_max, {_mean2('CAST(reps AS HUGEINT) * 100')} AS reps_mean,
        CAST(sum(reps) AS BIGINT) AS reps_sum
 FROM parsed_sets GROUP BY owner_id, exercise_name"""
 
