@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import token_files, tokens
+from daybook.llm import language_id, language_model, repetition, token_files, tokens
 from daybook.tables import new_run_dir, read
 
 
@@ -16,6 +16,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(column: str, folds: int) -> Column:
+    """A fold number from 0 on, from the checksum of an id written as text."""
+    return F.crc32(F.col(column).cast("string")) % folds
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary, decode it again, and give digests of both.
 
@@ -38,3 +43,41 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
         read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), f"{run_dir}/tokens")
     written.write.parquet(f"{run_dir}/files")
     return token_files.read_documents(spark.read.parquet(f"{run_dir}/files"), f"{run_dir}/tokens")
+
+
+def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition figures of every document, and whether it passes the base rules and the limits on repeated spans.
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, longest_repeat, base_failed, kept.
+    """
+    return (repetition.repetition(read(spark, folder, "documents"))
+            .withColumn("base_failed", repetition.fails_base_rules())
+            .withColumn("kept", ~F.col("base_failed") & repetition.repeats_little()))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones.
+
+    Returns doc_id, held_out (true for the third that is not learnt from), lang_pred, score.
+    """
+    docs = read(spark, folder, "documents")
+    trees = language_id.learn_languages(docs.where(fold("doc_id", 3) != 1))
+    return language_id.identify(docs, trees).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of four fifths of them, beside that of independent words.
+
+    Returns doc_id, held_out (true for the fifth that is not learnt from), n_tokens, n_known, train_tokens,
+    base_score, score, and perplexity per token.
+    """
+    docs, run_dir = read(spark, folder, "documents"), new_run_dir(spark, "language_model")
+    language_model.count_words(docs.where(fold("doc_id", 5) != 1)).write.parquet(f"{run_dir}/counts")
+    counts = spark.read.parquet(f"{run_dir}/counts")
+    model = language_model.train(counts)
+    language_model.word_table(counts, model).write.parquet(f"{run_dir}/words")
+    scored = language_model.score_texts(docs, spark.read.parquet(f"{run_dir}/words"), model)
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

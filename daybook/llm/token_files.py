@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daybook.llm.tokens import RecentlyUsed
+from daybook.llm.workers import once_per_worker
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
@@ -144,12 +145,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out_dir: str, id_col
     Files hold ascending ranges of document ids (null ids first); of repeated ids, all rows are written.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        # Each Python worker builds its encoder once and leaves it here for its later tasks.
-        held = docs.sparkSession.sparkContext.broadcast({"json": file.read()})
+        tokenizer_json = file.read()
+    encoder = once_per_worker(docs.sparkSession, lambda: WordTokens(tokenizer_json))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = held.value["words"] = held.value.get("words") or WordTokens(held.value["json"])
-        writer, n_tokens = None, 0
+        words, writer, n_tokens = encoder(), None, 0
         part, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
         store, folder = fs.FileSystem.from_uri(out_dir)
         name = f"part-{part:06d}.arrow"
