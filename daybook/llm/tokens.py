@@ -22,6 +22,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
+from daybook.llm.workers import once_per_worker
+
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The characters that \s matches in the split pattern.
@@ -31,7 +33,8 @@ _FIRST_CUT = re.compile(f"[^{WHITE}](?=[{WHITE}])")
 _LAST_CUT = re.compile(f"(?s:.*)[^{WHITE}](?=[{WHITE}])")
 
 LEAF_CHARS = 4096
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 100_000
+ROWS_AT_ONCE = 500
 # The pattern's look-ahead overflows its matcher's stack on runs of millions of blanks.
 LONG_BLANK_RUN = 1000
 
@@ -123,14 +126,15 @@ class ByteBpe:
 
 def _bpe_column(table: DataFrame, rank_path: str, column: str, output: str, apply) -> DataFrame:
     with open(rank_path, "rb") as file:
-        # Each Python worker builds its encoder once and leaves it here for its later tasks.
-        held = table.sparkSession.sparkContext.broadcast({"ranks": file.read()})
+        rank_file = file.read()
+    encoder = once_per_worker(table.sparkSession, lambda: ByteBpe(rank_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = held.value["bpe"] = held.value.get("bpe") or ByteBpe(held.value["ranks"])
+        bpe = encoder()
         for batch in batches:
-            made = pa.array((apply(bpe, value) for value in batch.column(column).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, output])
+            for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE)):
+                made = pa.array((apply(bpe, value) for value in part.column(column).to_pylist()), pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, made], [*part.schema.names, output])
 
     fields = ", ".join(f"`{name}` {kind}" for name, kind in table.dtypes)
     return table.mapInArrow(run, f"{fields}, `{output}` binary")
