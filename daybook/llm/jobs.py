@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import language_id, language_model, repetition, token_files, tokens
+from daybook.llm import language_id, language_model, near_duplicates, repetition, token_files, tokens
 from daybook.tables import new_run_dir, read
 
 
@@ -81,3 +81,8 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-equal documents: doc_id, n_shingles, component_id, and kept for one document of each group."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), new_run_dir(spark, "near_duplicates"))
