@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import language_id, language_model, near_duplicates, repetition, token_files, tokens
+from daybook.llm import language_id, language_model, near_duplicates, repetition, token_files, tokens, top_k
 from daybook.tables import new_run_dir, read
 
 
@@ -86,3 +86,8 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-equal documents: doc_id, n_shingles, component_id, and kept for one document of each group."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"), new_run_dir(spark, "near_duplicates"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others: query_id, rank, vec_id, score."""
+    return top_k.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
