@@ -7,10 +7,31 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import language_id, language_model, near_duplicates, repetition, token_files, tokens, top_k
+from daybook.llm import language_id, language_model, mixing, near_duplicates, quality, repetition, token_files, tokens, top_k, url_filter
 from daybook.tables import new_run_dir, read
 
 
+# Verdicts on hosts (with their subdomains) and starts of paths.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+# Sources that are not named here belong to the domain "curated".
+DOMAINS = {"src0": "crawl"}
+# Weights among siblings, by path; the others weigh 1.
+MIX_WEIGHTS = {
+    ("crawl",): 1.0,
+    ("curated",): 3.0,
+    ("crawl", "en"): 2.0,
+    ("curated", "en"): 2.0,
+}
+# A page whose visible text has at least this share of symbols and exclamation marks counts as a bad outcome of its host.
+BAD_PAGE_SYMBOLS = 0.03
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -91,3 +112,39 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others: query_id, rank, vec_id, score."""
     return top_k.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labelled ones.
+
+    Returns doc_id, held_out (true for the fifth that is not learnt from), score (0 to 1), predicted (0 or 1).
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return quality.score_quality(docs, quality.learn_rules(docs, labels)).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by URL_RULES, else by how many pages of its host hold mostly symbols.
+
+    Returns page_id, host, path, rule, verdict, bad_share, bad_share_low.
+    """
+    visible = F.regexp_replace("html", "<[^>]*>|&[a-z]+;", " ")
+    symbols = F.regexp_count(visible, F.lit(r"[#*$%|!]")) / F.greatest(F.length(visible), F.lit(1))
+    return url_filter.judge_urls(read(spark, folder, "pages"), URL_RULES, bad=symbols >= BAD_PAGE_SYMBOLS)
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """docs with the domain of their source."""
+    named = F.create_map(*(F.lit(text) for pair in DOMAINS.items() for text in pair))
+    return docs.withColumn("domain", F.coalesce(F.try_element_at(named, F.col("source")), F.lit("curated")))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn to MIX_WEIGHTS, as many words as there are, each up to three times.
+
+    Returns doc_id, domain, lang, source, epoch.
+    """
+    docs = with_domain(read(spark, folder, "documents"))
+    return mixing.mix(docs, new_run_dir(spark, "mixing"), MIX_WEIGHTS, epochs=3).select("doc_id", "domain", "lang", "source", "epoch")

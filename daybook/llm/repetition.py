@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b"\t\n\x0b\x0c\r "
@@ -133,24 +134,28 @@ def _measure(texts: list[bytes]) -> np.ndarray:
     return rows
 
 
-def repetition(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repetition(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: bool = False) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, longest_repeat) of every whole text.
 
     Words are runs of characters other than ASCII white space. word_chars counts their characters,
     n_symbols those of ``#*$%&|<>``, n_dup_lines the lines with a word that equal an earlier line,
     n_repeat_words the words inside any run of 8 words or more that occurs twice (overlaps count),
     longest_repeat the words of the longest such run. A null or empty text has 0 everywhere.
-    Rows are taken one by one, so repeated rows and null ids stay.
+    Rows are taken one by one, so repeated rows and null ids stay. With `carry`, the whole input row is
+    added as a struct named document, which saves a join where rows are filtered.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _measure([text or b"" for text in batch.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, rows.T)], ["doc_id", *_FIELDS])
-
-    kind = dict(docs.dtypes)[id_column]
-    texts = docs.selectExpr(f"`{id_column}` AS doc_id", f"CAST(`{text_column}` AS BINARY) AS text")
-    return texts.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{name} bigint" for name in _FIELDS))
+            carried = batch.columns[2:]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, rows.T), *carried],
+                                             ["doc_id", *_FIELDS, *batch.schema.names[2:]])
+
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"),
+                        *([F.struct(*docs.columns).alias("document")] if carry else []))
+    schema = StructType([texts.schema["doc_id"], *(StructField(name, LongType()) for name in _FIELDS), *texts.schema.fields[2:]])
+    return texts.mapInArrow(run, schema)
 
 
 def fails_base_rules() -> Column:
