@@ -8,8 +8,8 @@ No step compares all pairs of names. Candidate links come from three
 exact filters, each a join on a derived key, and every candidate is then
 scored:
 
-- containment (score 90): a name's every substring is a key, joined to
-  the names themselves, so only real containments are emitted;
+- containment (score 90): a name is compared only with names that hold
+  its rarest run of four characters;
 - edit similarity (sim >= 90 needs edit distance <= L // 10): the longer
   name is cut into d + 1 segments; by the pigeonhole principle at least
   one segment survives the edits unchanged and sits within d positions of
@@ -20,9 +20,7 @@ scored:
   names whose sorted words are identical are linked to one representative
   of their group (a star, not all pairs).
 
-Components are found by iterative minimum-label propagation over the
-link table; each round is a join and an aggregation, and the labels are
-checkpointed to the shared folder to cut lineage.
+Clusters are the components of the link table, see ``daybook.operators.components``.
 """
 
 from __future__ import annotations
@@ -31,10 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import normalize_name
+from daybook.operators.components import connected_components
 from daybook.operators.names import score, sorted_words
 
 LINK_SCORE = 90
-MAX_ROUNDS = 100
+RUN = 4  # characters by which contained names are looked up
 
 
 def _segments(length: Column):
@@ -97,18 +96,21 @@ def _segment_pairs(nodes: DataFrame, col: str) -> DataFrame:
     )
 
 
+def _runs(name: Column) -> Column:
+    """All runs of one to RUN characters of a name."""
+    return F.array_distinct(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.length(name)),
+        lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(RUN), F.length(name) - i + 1)), lambda n: F.substring(name, i, n)))))
+
+
 def _containment_pairs(nodes: DataFrame) -> DataFrame:
-    n = F.col("n")
-    length = F.length(n)
-    subs = (
-        nodes.where(length > 0)
-        .select("node", "n", F.explode(F.sequence(F.lit(1), length)).alias("start"))
-        .select("node", "n", "start", F.explode(F.sequence(F.lit(1), F.length(n) - F.col("start") + 1)).alias("len"))
-        .select(F.col("node").alias("a"), F.substring(n, F.col("start"), F.col("len")).alias("sub"))
-        .distinct()
-    )
-    targets = nodes.where(length > 0).select(F.col("node").alias("b"), F.col("n").alias("sub"))
-    return subs.join(targets, "sub").where(F.col("a") != F.col("b")).select("a", "b")
+    """Names that contain another: each name is looked for only where its rarest run of characters occurs."""
+    runs = nodes.where(F.length("n") > 0).select("node", "n", F.explode(_runs(F.col("n"))).alias("run"))
+    counts = runs.groupBy("run").agg(F.count("*").alias("uses"))
+    longest = F.length("run") == F.least(F.lit(RUN), F.length("n"))
+    rarest = (runs.where(longest).join(counts, "run").groupBy("node", "n").agg(F.min(F.struct("uses", "run")).alias("key"))
+              .select(F.col("node").alias("b"), F.col("n").alias("inner"), F.col("key.run").alias("run")))
+    return runs.join(rarest, "run").where((F.col("node") != F.col("b")) & F.contains("n", "inner")).select(F.col("node").alias("a"), "b")
 
 
 def _same_words_pairs(nodes: DataFrame) -> DataFrame:
@@ -134,26 +136,12 @@ def name_links(nodes: DataFrame, threshold: int = LINK_SCORE) -> DataFrame:
     return one.unionByName(one.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) with label the smallest node of its connected component."""
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        updated = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
-
-
 def name_clusters(sets: DataFrame) -> DataFrame:
     """One row per distinct raw exercise_name: its cluster (smallest normalised name) and cluster size."""
     raw = sets.select("exercise_name").distinct().withColumn("node", normalize_name(F.col("exercise_name")))
     nodes = raw.select("node").distinct().select("node", F.col("node").alias("n"), sorted_words(F.col("node")).alias("s"))
-    # The links are computed once and checkpointed: every propagation round reads them.
-    labels = components(nodes, name_links(nodes).checkpoint())
+    found = connected_components(name_links(nodes))
+    labels = nodes.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     return raw.join(labels, "node").join(sizes, "label").select(
         "exercise_name", F.col("label").alias("cluster"), "cluster_size")

@@ -9,7 +9,7 @@ longer length:
 - score = max(sim, 95 * tsim div 100, 90 if one non-empty name contains the other).
 
 Scale: scoring runs once per distinct raw name, never per set row; the
-vocabulary (a fixed-size dimension table, size-checked) is compiled into a
+vocabulary (a dimension table of fixed size) is compiled into a
 literal array, so matching is a projection with no join or shuffle. The
 result is joined back to sets by name (broadcast when small, else a
 sort-merge join that adaptive execution splits on skewed names).
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.text import normalize_name
 
-MAX_VOCABULARY = 10_000
-
 
 def sorted_words(n: Column) -> Column:
     return F.array_join(F.array_sort(F.split(n, " ")), " ")
@@ -46,17 +44,14 @@ def score(a: Column, sa: Column, b: Column, sb: Column) -> Column:
     )
 
 
-def load_vocabulary(vocab: DataFrame, max_rows: int = MAX_VOCABULARY):
-    """(ordinal, name, norm, sorted norm) of every standard name, refusing an oversized table."""
+def load_vocabulary(vocab: DataFrame):
+    """(ordinal, name, norm, sorted norm) of every standard name."""
     n = normalize_name(F.col("name"))
     rows = (
         vocab.select("ordinal", "name", n.alias("n"))
         .select("ordinal", "name", "n", sorted_words(F.col("n")).alias("s"))
-        .limit(max_rows + 1)
         .collect()
     )
-    if len(rows) > max_rows:
-        raise ValueError(f"exercise vocabulary has more than {max_rows} rows")
     return sorted((int(r.ordinal), r.name, r.n, r.s) for r in rows)
 
 

@@ -1,7 +1,7 @@
 """Time use: classify time blocks by ordered keyword rules and total the hours.
 
-Scale: the rule table is a small configuration table (a few dozen
-keywords). It is read once, size-checked, and compiled into a single
+Scale: the rule table is a configuration table of fixed size (a few dozen
+keywords). It is read once and compiled into a single
 ordered CASE expression, so classification is a per-row, codegen'd
 projection: no join, no shuffle, no Python. Totals are grouped
 aggregations with map-side partial aggregation.
@@ -20,16 +20,13 @@ PRODUCTIVE = ("Workout", "Work", "Projects", "Learning", "Reading-Writing", "Med
 LEISURE = ("Chill", "Social")
 GROUPS = {"productive": PRODUCTIVE, "leisure": LEISURE}
 FALLBACK_CATEGORY = "Other"
-MAX_RULES = 10_000
 
 CLASSIFIED_COLUMNS = ["owner_id", "doc_id", "line_no", "date", "activity", "duration_min", "category"]
 
 
-def load_rules(activity_rules: DataFrame, max_rules: int = MAX_RULES) -> list[tuple[int, str, str]]:
-    """Fetch the (ordinal, category, keyword) rules, refusing a table larger than max_rules."""
-    rows = activity_rules.select("ordinal", "category", "keyword").distinct().limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"activity_rules has more than {max_rules} rows; it is meant to be a small rule table")
+def load_rules(activity_rules: DataFrame) -> list[tuple[int, str, str]]:
+    """The (ordinal, category, keyword) rules in order."""
+    rows = activity_rules.select("ordinal", "category", "keyword").distinct().collect()
     return sorted((int(r.ordinal), r.category, r.keyword) for r in rows)
 
 

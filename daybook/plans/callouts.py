@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook import tables
 from daybook.operators import callouts as co
+from daybook.plans import ingest
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -48,15 +49,10 @@ def callouts_buffered(spark: SparkSession, folder: str, as_of=AS_OF, buffer_days
     return co.callouts_buffered(co.default_callouts(series(spark, folder)), as_of, buffer_days)
 
 
-def callout_feed_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Spike, drop and threshold callouts over all owners' metrics, newest first."""
-    s = series(spark, folder)
-    return co.callout_feed(
-        co.deviation_callouts(s, direction="spike"),
-        co.deviation_callouts(s, direction="drop"),
-        co.threshold_callouts(s, "daily_spend", ">", 5000),
-        co.threshold_callouts(s, "sleep_hours", "<", 5),
-    )
+def callout_feed_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store and return spike, drop and threshold callouts over all owners' metrics, newest first."""
+    path = f"{out_dir or tables.new_run_dir(spark, 'callouts')}/feed"
+    return co.newest_first(ingest.write_once(co.callout_feed(series(spark, folder)), path))
 
 
 def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:

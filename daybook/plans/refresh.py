@@ -2,18 +2,14 @@
 
 Layout under the output folder::
 
-    ingested/<source>/run=<night>/...   parsed rows of newly seen documents
-    manifests/<source>/run=<night>/     document ids ingested by that night
+    listed/, ingested/                  parsed rows by source and night (see daybook.plans.ingest)
     goals/snapshot=<night>/             the goal list after edits (never edited in place)
     workouts/...                        appended workouts (see daybook.plans.store)
     reports/<night>/<report>/           rebuilt report tables
 
-Resuming: a night's step writes its folder with overwrite and is skipped
-when a later attempt finds it complete (Spark's _SUCCESS marker), so a run
-that failed part way resumes where it stopped. Ingest skips documents
-whose id is already in a manifest from an earlier night, so each file is
-parsed once; the current rows are those of the latest version per
-document key, chosen at read time.
+Resuming: a night's step is skipped when a later attempt finds it complete, so a run
+that failed part way resumes where it stopped. Notes are ingested whatever their date and
+filtered when read, so a note written ahead of its day is there when the day comes.
 """
 
 from __future__ import annotations
@@ -30,7 +26,7 @@ from daybook.operators import spending as sp
 from daybook.operators import time_use as tu
 from daybook.operators import workouts as wo
 from daybook.operators.names import canonicalize, load_vocabulary
-from daybook.plans import store
+from daybook.plans import ingest, store
 from daybook.sources import config, ledger, notes, topics
 from daybook.sources import workout_logs as wl
 
@@ -39,32 +35,6 @@ NOTES_START = dt.date(2024, 1, 1)
 TIME_SPENT_START = dt.date(2024, 7, 1)
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    return store._exists(spark, f"{path}/_SUCCESS")
-
-
-def _write_once(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> None:
-    if _done(spark, path):
-        return
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def _ingest(spark: SparkSession, out: str, source: str, night: str, docs: DataFrame, id_col: str, parse,
-            partition_by=None) -> DataFrame:
-    """Parse documents not ingested on an earlier night; returns all ingested rows (every night)."""
-    manifests = f"{out}/manifests/{source}"
-    new = docs
-    if store._exists(spark, manifests):
-        seen = spark.read.parquet(manifests).where(F.col("run") != night).select(id_col)
-        new = docs.join(seen, id_col, "left_anti")
-    _write_once(spark, parse(new), f"{out}/ingested/{source}/run={night}", partition_by)
-    _write_once(spark, new.select(id_col), f"{manifests}/run={night}")
-    return spark.read.parquet(f"{out}/ingested/{source}").drop("run")
-
-
 def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, as_of=AS_OF) -> DataFrame:
     """Run the refresh for the night of `as_of`; returns (table, rows) for every table written."""
     out = out_dir or tables.new_run_dir(spark, "refresh")
@@ -73,29 +43,15 @@ def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None
     def read(name: str) -> DataFrame:
         return tables.read(spark, folder, name)
 
-    # Ingest: ledgers (partitioned by kind and month), notes, topics.
-    ledger_docs = read("ledger_docs")
-    lines = _ingest(
-        spark, out, "ledger", night, ledger_docs, "doc_id",
-        lambda d: ledger.parse_ledger_lines(d.select("owner_id", "doc_id", "text"))
-        .withColumn("month", F.date_format("date", "yyyy-MM")),
-        partition_by=["kind", "month"],
-    )
-    lines = lines.join(ledger.latest_uploads(ledger_docs), "doc_id", "left_semi")
+    lines = ingest.ledger_lines(read("ledger_docs"), out, night)
     postings, ledger_rejects = ledger.postings_of(lines), ledger.rejects_of(lines)
-
-    day_notes = read("day_notes")
-    note_rows = _ingest(
-        spark, out, "notes", night, day_notes, "doc_id",
-        lambda d: notes.parse_note_lines(d.select("owner_id", "doc_id", "file_name", "text"), NOTES_START, as_of),
-    ).join(notes.latest_versions(day_notes), "doc_id", "left_semi")
+    note_rows = ingest.note_lines(read("day_notes"), out, night).where(F.col("date").between(F.lit(NOTES_START), F.lit(as_of)))
     blocks, note_rejects = notes.blocks_of(note_rows), notes.rejects_of(note_rows)
-
-    topic_rows = _ingest(spark, out, "topics", night, read("topic_notes"), "doc_id", topics.topic_rows)
+    topic_rows = ingest.ingest(read("topic_notes"), "doc_id", topics.topic_rows, out, "topics", night)
 
     # Workouts: parsed logs are appended to the store once per workout.
     logs = read("workout_logs")
-    store.append_workouts(spark, logs, read("workouts"), f"{out}/workouts")
+    store.append_workouts(spark, logs, read("workouts"), read("workout_sets"), f"{out}/workouts")
     appended = store.committed(spark, f"{out}/workouts", "workout_sets")
     history = wo.workout_history(read("workouts"), read("workout_sets"))
     if appended is not None:
@@ -104,9 +60,8 @@ def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None
             "exercise_name", "set_number", "weight_kg", "reps", "notes"))
 
     # Goals: a new snapshot for the night.
-    goals_path = f"{out}/goals/snapshot={night}"
-    _write_once(spark, go.apply_goal_edits(config.goal_list(read("config_docs")), read("goal_edits")), goals_path)
-    goal_snapshot = spark.read.parquet(goals_path)
+    goal_snapshot = ingest.write_once(
+        go.apply_goal_edits(config.goal_list(read("config_docs")), read("goal_edits")), f"{out}/goals/snapshot={night}")
 
     rules = tu.load_rules(read("activity_rules"))
     classified = tu.classify(blocks, rules)
@@ -127,9 +82,7 @@ def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None
         "monthly_category_spend": sp.monthly_category_spend(spend),
         "time_spent_report": tu.daily_category_hours(classified.where(F.col("date") >= F.lit(TIME_SPENT_START))),
         "goal_progress_report": go.goal_progress(go.active_goals(goal_snapshot, as_of), classified, as_of),
-        "callout_feed_report": co.callout_feed(
-            co.deviation_callouts(series, direction="spike"), co.deviation_callouts(series, direction="drop"),
-            co.threshold_callouts(series, "daily_spend", ">", 5000), co.threshold_callouts(series, "sleep_hours", "<", 5)),
+        "callout_feed_report": co.callout_feed(series),
         "volume_progression": wo.volume_progression(enriched),
         "parse_quality_report": _quality(ledger_rejects, note_rejects, wl.workout_rejects(logs),
                                          config.config_rejects(read("config_docs"))),
@@ -137,7 +90,7 @@ def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None
     written = []
     for name, df in reports.items():
         path = f"{out}/reports/{night}/{name}"
-        _write_once(spark, df, path)
+        ingest.write_once(df, path)
         written.append((name, path))
     return spark.createDataFrame(
         [(name, spark.read.parquet(path).count(), path) for name, path in written],

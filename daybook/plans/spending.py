@@ -16,6 +16,7 @@ from daybook import tables
 from daybook.functions.calendar import period_label
 from daybook.operators import spending as sp
 from daybook.operators.callouts import series_spikes
+from daybook.plans import ingest
 from daybook.sources import config, ledger
 
 AS_OF = dt.date(2025, 6, 30)
@@ -34,9 +35,13 @@ def spend(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return sp.spend_only(p)
 
 
-def ledger_postings_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse every owner's uploaded ledger files into one typed row per posting."""
-    return postings(spark, folder)
+def ledger_postings_ingest(spark: SparkSession, folder: str, out_dir: str | None = None, run: str = "first") -> DataFrame:
+    """Parse and store ledger files not stored by an earlier run; one typed row per current posting.
+
+    Rejected lines are stored beside the postings, which are partitioned by month.
+    """
+    lines = ingest.ledger_lines(tables.read(spark, folder, "ledger_docs"), out_dir or tables.new_run_dir(spark, "ledger"), run)
+    return ledger.postings_of(lines)
 
 
 def ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,14 +132,20 @@ def daily_spend_callouts(spark: SparkSession, folder: str, k: float = 2.0, n: in
     return series_spikes(sp.daily_spend(spend(spark, folder)), ["owner_id"], "date", k=k, n=n, direction="spike")
 
 
-def payin_entries(spark: SparkSession, folder: str) -> DataFrame:
+def payins(spark: SparkSession, folder: str) -> DataFrame:
     """One row per dated pay-in of each owner's latest payins file."""
     return config.payin_entries(tables.read(spark, folder, "config_docs"))
 
 
+def payin_entries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store the pay-ins of each owner's latest payins file, and files that do not parse with their reason; return the pay-ins."""
+    lines = config.payin_lines(tables.read(spark, folder, "config_docs"))
+    return config.entries_of(ingest.write_once(lines, f"{out_dir or tables.new_run_dir(spark, 'config')}/payins"))
+
+
 def monthly_net_report(spark: SparkSession, folder: str) -> DataFrame:
     """Pay-ins minus all raw postings per owner and month, with a status."""
-    return sp.monthly_net(payin_entries(spark, folder), postings(spark, folder))
+    return sp.monthly_net(payins(spark, folder), postings(spark, folder))
 
 
 def expense_breakdown_report(
@@ -151,8 +162,7 @@ def expense_breakdown_report(
     view 'all' uses every spending row, 'default' the discretionary view;
     exclude_loans drops Loan rows as the page does. Panels (column ``panel``):
     'total' per period, 'by_level' per period and chosen level, 'drilldown'
-    per period and level3 of one category, 'categories' listing level-2
-    categories by first appearance (rank in ``amount``'s place is not used).
+    per period and level3 of one category.
     """
     base = spend(spark, folder)
     if view == "default":

@@ -7,30 +7,32 @@ reads back what it wrote.
 Workout store layout (all Parquet, each run in its own ``run=<id>``
 sub-folder):
 
-- ``workout_sets/``: appended sets, written first;
-- ``workouts/``: appended headers, written second;
-- ``sources/``: one row per stored log (workout_id, log_id), written last.
-
-A run is committed once its ``sources`` rows exist; readers only see
-committed runs. The run id is derived from the work it contains, so a run
-retried after a failure overwrites its own partial output instead of
-adding a second copy, and a rerun finds every workout already stored and
-appends nothing.
+- ``logs/``: the logs that the run takes, with the workout each belongs to, written first;
+- ``workout_sets/`` and ``workouts/``: appended sets and headers;
+- ``sources/``: the logs again, written last, which commits the run.
+
+Readers only see committed runs. Logs with the same owner, date and text (by
+its SHA-256) are one workout. New workouts and sets are numbered above all stored ones.
+A run that stopped part way is not committed, and its logs are taken by the next
+run; so reruns and replays append nothing twice.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import tables
+from daybook.plans.ingest import complete_runs
 from daybook.sources import csv_io
 from daybook.sources import ledger
 from daybook.sources import notes
 from daybook.sources import workout_logs as wl
 
-# New workout and set ids live in [2**62, 2**63); stored ids must stay below it.
-ID_BASE = 2**62
+WORKOUT_KEY = ["owner_id", "log_date", "text_sha256"]
 
 STORED_SET_COLUMNS = [
     "source_log_id", "workout_id", "owner_id", "workout_date", "muscle_group", "line_no", "exercise_name",
@@ -52,83 +54,65 @@ def time_blocks_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | N
     return csv_io.read_time_blocks_csv(spark, path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
-def _high_id(*cols) -> F.Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(ID_BASE)) + F.lit(ID_BASE)
-
-
-def workout_groups(logs: DataFrame) -> DataFrame:
-    """Every log with its workout id: logs with the same (owner_id, log_date, text) are one workout."""
-    return logs.select(
-        "log_id", "owner_id", "log_date", _high_id(F.col("owner_id"), F.col("log_date"), F.col("text")).alias("workout_id"),
-    )
+def workout_keys(logs: DataFrame) -> DataFrame:
+    """Every log with the key of its workout. A missing date or text is a value like any other."""
+    return logs.select("log_id", "owner_id", F.coalesce(F.col("log_date").cast("string"), F.lit("")).alias("log_date"),
+                       F.coalesce(F.sha2(F.col("text"), 256), F.lit("")).alias("text_sha256"))
 
 
 def committed(spark: SparkSession, store_dir: str, table: str) -> DataFrame | None:
     """Rows of one store table from committed runs only (None when nothing is stored yet)."""
-    src_path, path = f"{store_dir}/sources", f"{store_dir}/{table}"
-    if not _exists(spark, src_path) or not _exists(spark, path):
+    runs = complete_runs(spark, f"{store_dir}/sources")
+    if not runs:
         return None
-    runs = spark.read.parquet(src_path).select("run").distinct()
-    return spark.read.parquet(path).join(runs, "run", "left_semi")
+    return spark.read.option("basePath", f"{store_dir}/{table}").parquet(*(f"{store_dir}/{table}/run={run}" for run in runs))
 
 
-def stored_sources(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    if not _exists(spark, f"{store_dir}/sources"):
-        return None
-    return spark.read.parquet(f"{store_dir}/sources")
+def _numbered(rows: DataFrame, column: str, *stored: DataFrame | None) -> DataFrame:
+    """rows with ids above all those in the stored tables; unique, with gaps."""
+    highest = [table.agg(F.max(column)).first()[0] or 0 for table in stored if table is not None]
+    return rows.withColumn(column, F.monotonically_increasing_id() + F.lit(max([0, *highest]) + 1))
 
 
-def append_workouts(spark: SparkSession, logs: DataFrame, stored_workouts: DataFrame, store_dir: str,
+def append_workouts(spark: SparkSession, logs: DataFrame, stored_workouts: DataFrame, stored_sets: DataFrame, store_dir: str,
                     run_id: str | None = None) -> str | None:
     """Append the workouts of `logs` not stored yet; returns the run id written, or None if nothing was new.
 
-    Parsed sets of each new workout come from its smallest log id; sets are
-    written before headers, and the run is committed by its sources rows.
+    Sets of a new workout come from its smallest log id. A given run_id is that of a batch that may be
+    repeated: a committed batch is left as it is.
     """
-    groups = workout_groups(logs)
-    known = stored_sources(spark, store_dir)
-    if known is not None and run_id is not None:
-        # A retried run recomputes its own output from scratch.
-        known = known.where(F.col("run") != run_id)
-    max_stored = stored_workouts.select(F.max("workout_id")).first()[0]
-    if max_stored is not None and max_stored >= ID_BASE:
-        raise ValueError("stored workout ids reach the range reserved for appended workouts")
-    # Logs not recorded yet (new workouts and replays of stored ones) and workouts not stored yet.
-    new_logs = groups if known is None else groups.join(known.select("log_id"), "log_id", "left_anti")
-    new_groups = new_logs if known is None else new_logs.join(known.select("workout_id").distinct(), "workout_id", "left_anti")
-    first = new_groups.groupBy("workout_id").agg(F.min("log_id").alias("source_log_id"))
-    sets = wl.workout_sets(logs.join(first.select(F.col("source_log_id").alias("log_id")), "log_id", "left_semi"))
-    rows = sets.join(first, sets["log_id"] == first["source_log_id"]).select(
+    if run_id is not None and run_id in complete_runs(spark, f"{store_dir}/sources"):
+        return run_id
+    known = committed(spark, store_dir, "sources")
+    new = workout_keys(logs)
+    if known is not None:
+        new = new.join(known.select("log_id"), "log_id", "left_anti")
+    run_id = run_id or uuid.uuid4().hex
+
+    def stored(table: str, rows: DataFrame) -> DataFrame:
+        path = f"{store_dir}/{table}/run={run_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    groups = new.groupBy(*WORKOUT_KEY).agg(F.min("log_id").alias("source_log_id"))
+    if known is not None:
+        groups = groups.join(known.select(*WORKOUT_KEY), WORKOUT_KEY, "left_anti")
+    # Ids depend on how rows are spread over tasks, so they are written down before they are used.
+    groups = stored("new_workouts", _numbered(groups, "workout_id", stored_workouts, known))
+    old = [] if known is None else [known.select(*WORKOUT_KEY, "workout_id").distinct()]
+    numbers = reduce(DataFrame.unionByName, old, groups.select(*WORKOUT_KEY, "workout_id"))
+    sources = stored("logs", new.join(numbers, WORKOUT_KEY))
+    if sources.isEmpty():
+        return None
+    first = groups.select("workout_id", "source_log_id")
+    parsed = wl.workout_sets(logs.join(first.select(F.col("source_log_id").alias("log_id")), "log_id", "left_semi"))
+    rows = parsed.join(first, parsed["log_id"] == first["source_log_id"]).select(
         "source_log_id", "workout_id", "owner_id", F.col("date").alias("workout_date"), "muscle_group", "line_no",
         "exercise_name", "set_number", "weight_kg", "reps", "volume", "notes",
     )
-    if run_id is None:
-        digest = new_logs.agg(F.count("*").alias("n"), F.sum(F.xxhash64("log_id") % 1000003).alias("s")).first()
-        if not digest["n"]:
-            return None
-        run_id = f"r{digest['n']}x{digest['s']}"
-
-    def target(table: str) -> str:
-        return f"{store_dir}/{table}/run={run_id}"
-
-    rows.withColumn("set_id", _high_id(F.col("workout_id"), F.col("line_no"), F.col("set_number"))) \
-        .write.mode("overwrite").parquet(target("workout_sets"))
-    spark.read.parquet(target("workout_sets")).select("workout_id", "owner_id", "workout_date", "muscle_group") \
-        .distinct().write.mode("overwrite").parquet(target("workouts"))
-    new_logs.write.mode("overwrite").parquet(target("sources"))
+    sets = stored("workout_sets", _numbered(rows, "set_id", stored_sets, committed(spark, store_dir, "workout_sets")))
+    stored("workouts", sets.select("workout_id", "owner_id", "workout_date", "muscle_group").distinct())
+    stored("sources", sources)
     return run_id
 
 
@@ -136,7 +120,7 @@ def store_workout_logs(spark: SparkSession, folder: str, store_dir: str | None =
     """Append newly parsed workouts to the stored tables; returns the set rows this run appended."""
     store_dir = store_dir or tables.new_run_dir(spark, "workout_store")
     logs = tables.read(spark, folder, "workout_logs")
-    run = append_workouts(spark, logs, tables.read(spark, folder, "workouts"), store_dir)
+    run = append_workouts(spark, logs, tables.read(spark, folder, "workouts"), tables.read(spark, folder, "workout_sets"), store_dir)
     empty = spark.createDataFrame([], _stored_schema(spark))
     if run is None:
         return empty
@@ -158,6 +142,6 @@ def stored_sets(spark: SparkSession, store_dir: str) -> DataFrame | None:
     sets = committed(spark, store_dir, "workout_sets")
     if sets is None:
         return None
-    first = stored_sources(spark, store_dir).groupBy("workout_id").agg(F.min("log_id").alias("first_log_id"))
+    first = committed(spark, store_dir, "sources").groupBy("workout_id").agg(F.min("log_id").alias("first_log_id"))
     return sets.join(first, "workout_id").withColumn("source_log_id", F.col("first_log_id")).select(*STORED_SET_COLUMNS)
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook import tables
 from daybook.operators import time_use as tu
+from daybook.plans import ingest
 from daybook.sources import notes
 
 START = dt.date(2024, 7, 1)
@@ -26,9 +28,13 @@ def classified(spark: SparkSession, folder: str, start=START, as_of=AS_OF) -> Da
     return tu.classify(blocks(spark, folder, start, as_of), rules(spark, folder))
 
 
-def day_notes_ingest(spark: SparkSession, folder: str, start=START, as_of=AS_OF) -> DataFrame:
-    """Turn dated daily notes into one row per ticked time block."""
-    return blocks(spark, folder, start, as_of)
+def day_notes_ingest(spark: SparkSession, folder: str, start=START, as_of=AS_OF, out_dir: str | None = None, run: str = "first") -> DataFrame:
+    """Parse and store note versions not stored by an earlier run; one row per current time block dated start..as_of.
+
+    Rejected lines are stored beside the blocks.
+    """
+    lines = ingest.note_lines(tables.read(spark, folder, "day_notes"), out_dir or tables.new_run_dir(spark, "notes"), run)
+    return notes.blocks_of(lines.where(F.col("date").between(F.lit(start), F.lit(as_of))))
 
 
 def day_notes_rejects(spark: SparkSession, folder: str, start=START, as_of=AS_OF) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from daybook import tables
 from daybook.operators import names as nm
-from daybook.operators.clusters import name_clusters
 from daybook.operators import workouts as wo
+from daybook.operators.clusters import name_clusters
+from daybook.plans import ingest
 from daybook.sources import workout_logs as wl
 
 APPEND_CUTOFF = dt.datetime(2025, 1, 1)
@@ -21,9 +22,13 @@ def parsed_sets(spark: SparkSession, folder: str) -> DataFrame:
     return wl.workout_sets(tables.read(spark, folder, "workout_logs"))
 
 
-def workout_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Submitted workout logs as one row per set; logs with a bad line are rejected whole."""
-    return parsed_sets(spark, folder)
+def workout_log_ingest(spark: SparkSession, folder: str, out_dir: str | None = None, run: str = "first") -> DataFrame:
+    """Parse and store workout logs not stored by an earlier run; one row per set of all stored logs.
+
+    A log with a bad line is rejected whole; rejects are stored beside the sets.
+    """
+    return wl.sets_of(ingest.ingest(tables.read(spark, folder, "workout_logs"), "log_id", wl.parse_workout_lines,
+                                    out_dir or tables.new_run_dir(spark, "workout_logs"), "workout_logs", run, ("kind",)))
 
 
 def workout_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +67,9 @@ def canonicalize_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_sets(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Stored sets with week start, recomputed volume and canonical exercise name."""
-    h = history(spark, folder, start_date, end_date)
-    canonical = nm.canonicalize(h, vocabulary(spark, folder))
-    return wo.enrich_sets(h, canonical)
+    # Names come from the sets alone, so the join of sets and workouts runs once.
+    canonical = nm.canonicalize(tables.read(spark, folder, "workout_sets"), vocabulary(spark, folder))
+    return wo.enrich_sets(history(spark, folder, start_date, end_date), canonical)
 
 
 def volume_progression(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
@@ -74,7 +79,7 @@ def volume_progression(spark: SparkSession, folder: str, start_date=None, end_da
 
 def weekly_muscle_volume(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Recomputed volume per owner, muscle group and week."""
-    return wo.weekly_muscle_volume(enrich_sets(spark, folder, start_date, end_date))
+    return wo.weekly_muscle_volume(history(spark, folder, start_date, end_date))
 
 
 def training_frequency(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:

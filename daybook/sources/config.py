@@ -66,7 +66,8 @@ def _date(value):
 
 
 def _number(value):
-    if isinstance(value, bool) or not isinstance(value, (int, float)):
+    """A number that fits decimal(18,2), else None."""
+    if isinstance(value, bool) or not isinstance(value, (int, float)) or not abs(value) < 10**16 - 1:
         return None
     return value
 
@@ -76,10 +77,11 @@ def _text(value):
 
 
 def _load(text):
+    """Whether a file loads, and its value. Odd scalars such as ``0x_`` raise other errors than YAML's own."""
     yaml, loader = _loader()
     try:
         return True, yaml.load(text or "", Loader=loader)
-    except yaml.YAMLError:
+    except (yaml.YAMLError, ValueError, TypeError, ArithmeticError, LookupError, AttributeError, RecursionError):
         return False, None
 
 
@@ -166,14 +168,22 @@ def goal_lines(config_docs: DataFrame) -> DataFrame:
     return latest_config(config_docs, "goals").mapInPandas(_mapper(_goal_rows, cols), GOAL_SCHEMA)
 
 
+def entries_of(payins: DataFrame) -> DataFrame:
+    return payins.where(F.col("reason").isNull()).select("owner_id", "doc_id", "date", "amount", "type")
+
+
+def goals_of(goals: DataFrame) -> DataFrame:
+    return goals.where(F.col("reason").isNull()).select(*GOAL_COLUMNS)
+
+
 def payin_entries(config_docs: DataFrame) -> DataFrame:
     """One row per dated pay-in of each owner's latest payins file."""
-    return payin_lines(config_docs).where(F.col("reason").isNull()).select("owner_id", "doc_id", "date", "amount", "type")
+    return entries_of(payin_lines(config_docs))
 
 
 def goal_list(config_docs: DataFrame) -> DataFrame:
     """One row per goal of each owner's latest goals file, ordinal = position in the list."""
-    return goal_lines(config_docs).where(F.col("reason").isNull()).select(*GOAL_COLUMNS)
+    return goals_of(goal_lines(config_docs))
 
 
 def config_rejects(config_docs: DataFrame) -> DataFrame:

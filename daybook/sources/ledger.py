@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import WS, is_blank, lines, strip
-from daybook.tables import spread
 
 # Transaction header on a trimmed first line: date, white space, description.
 HEADER_RE = f"(?s)^([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}){WS}+(.*)$"
@@ -151,7 +150,7 @@ def _current(parsed: DataFrame, ledger_docs: DataFrame) -> DataFrame:
 
 def ledger_lines(ledger_docs: DataFrame, **kw) -> DataFrame:
     """Posting and reject rows of the latest upload of every (owner, path)."""
-    docs = spread(ledger_docs.select("owner_id", "doc_id", "text"))
+    docs = ledger_docs.select("owner_id", "doc_id", "text")
     return _current(parse_ledger_lines(docs, **kw), ledger_docs)
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import WS, lines, strip
-from daybook.tables import spread
 
 FILE_RE = "^([0-9]{4}-[0-9]{2}-[0-9]{2})[.]md$"
 TASK_RE = f"(?s)- \\[x\\] ([0-9]{{2}}):([0-9]{{2}}) - ([0-9]{{2}}):([0-9]{{2}})(?::|{WS})*(.*)$"
@@ -47,13 +46,17 @@ def latest_versions(day_notes: DataFrame) -> DataFrame:
 def parse_note_lines(notes: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Parse notes (owner_id, doc_id, file_name, text) dated start..as_of into block and reject rows (``kind``).
 
+    A bound that is None is left out.
+
     Task lines are picked and parsed inside each document's line array and
     only then exploded, so later filters on the parsed columns (category,
     activity) stay above the explode instead of re-running the line regexes.
     """
-    dated = notes.select("owner_id", "doc_id", note_date(F.col("file_name")).alias("date"), "text").where(
-        F.col("date").between(F.lit(start), F.lit(as_of))
-    )
+    dated = notes.select("owner_id", "doc_id", note_date(F.col("file_name")).alias("date"), "text").where("date IS NOT NULL")
+    if start is not None:
+        dated = dated.where(F.col("date") >= F.lit(start))
+    if as_of is not None:
+        dated = dated.where(F.col("date") <= F.lit(as_of))
     numbered = F.transform(lines(F.col("text")), lambda x, i: F.struct((i + 1).alias("line_no"), x.alias("raw")))
     tasks = F.filter(numbered, lambda x: F.contains(x["raw"], F.lit("- [x] ")) & F.regexp_like(x["raw"], F.lit(TASK_RE)))
 
@@ -89,7 +92,7 @@ def parse_note_lines(notes: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF)
 
 def note_lines(day_notes: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Block and reject rows of the latest version of every note dated start..as_of."""
-    parsed = parse_note_lines(spread(day_notes.select("owner_id", "doc_id", "file_name", "text")), start, as_of)
+    parsed = parse_note_lines(day_notes.select("owner_id", "doc_id", "file_name", "text"), start, as_of)
     return parsed.join(latest_versions(day_notes), "doc_id", "left_semi")
 
 

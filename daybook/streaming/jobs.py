@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from daybook import tables
 from daybook.operators import callouts as co
 from daybook.plans import store
+from daybook.plans.ingest import exists, is_dir
 from daybook.sources import ledger, notes
 
 CALLOUT_KEY = ["owner_id", "metric", "date", "check"]
@@ -40,7 +41,7 @@ def source_stream(spark: SparkSession, folder: str, name: str, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if store.is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -65,7 +66,7 @@ def _latest(versions: DataFrame, keys, order) -> DataFrame:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if store._exists(spark, path) else None
+    return spark.read.parquet(path) if exists(spark, path) else None
 
 
 # ---- ledgers -------------------------------------------------------------
@@ -88,7 +89,7 @@ def current_ledger_lines(spark: SparkSession, state_dir: str) -> DataFrame | Non
 
 
 def ledger_stream_ingest(spark: SparkSession, folder: str, state_dir: str | None = None,
-                         max_files: int | None = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Ingest ledger files as they land; returns the current postings."""
     state_dir = state_dir or tables.new_run_dir(spark, "ledger_stream")
     run_until_caught_up(source_stream(spark, folder, "ledger_docs", max_files), f"{state_dir}/_checkpoint",
@@ -116,7 +117,7 @@ def current_note_lines(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def day_notes_stream_blocks(spark: SparkSession, folder: str, state_dir: str | None = None,
-                            max_files: int | None = 1) -> DataFrame:
+                            max_files: int | None = None) -> DataFrame:
     """Keep the time-block table current as note files arrive or are edited."""
     state_dir = state_dir or tables.new_run_dir(spark, "notes_stream")
     run_until_caught_up(source_stream(spark, folder, "day_notes", max_files), f"{state_dir}/_checkpoint",
@@ -134,7 +135,7 @@ def metric_batch(state_dir: str, k: float = 2.0, n: int = 7):
         _write(touched, state_dir, "touched", batch_id)
         records = spark.read.parquet(f"{state_dir}/records").join(touched, ["owner_id", "metric"], "left_semi")
         series = co.metric_series(records)
-        found = co.deviation_callouts(series, k, n, "spike").unionByName(co.deviation_callouts(series, k, n, "drop"))
+        found = co.deviation_callouts(series, k, n)
         _write(found.select("owner_id", "metric", "date", "check", "value", "std_devs_away"), state_dir, "callouts",
                batch_id)
 
@@ -152,7 +153,7 @@ def current_callouts(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def metric_stream_spikes(spark: SparkSession, folder: str, state_dir: str | None = None,
-                         max_files: int | None = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Spike and drop callouts kept current as metric records arrive, including late and corrected ones."""
     state_dir = state_dir or tables.new_run_dir(spark, "metric_stream")
     run_until_caught_up(source_stream(spark, folder, "metric_days", max_files), f"{state_dir}/_checkpoint",
@@ -162,19 +163,19 @@ def metric_stream_spikes(spark: SparkSession, folder: str, state_dir: str | None
 
 # ---- workout logs --------------------------------------------------------
 
-def workout_batch(state_dir: str, stored_workouts: DataFrame):
+def workout_batch(state_dir: str, stored_workouts: DataFrame, stored_sets: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.append_workouts(batch.sparkSession, batch, stored_workouts, state_dir, run_id=f"b{batch_id}")
+        store.append_workouts(batch.sparkSession, batch, stored_workouts, stored_sets, state_dir, run_id=f"b{batch_id}")
 
     return process
 
 
 def workout_log_stream_store(spark: SparkSession, folder: str, state_dir: str | None = None,
-                             max_files: int | None = 1) -> DataFrame:
+                             max_files: int | None = None) -> DataFrame:
     """Store workout logs as they are submitted; returns every appended set."""
     state_dir = state_dir or tables.new_run_dir(spark, "workout_stream")
     run_until_caught_up(source_stream(spark, folder, "workout_logs", max_files), f"{state_dir}/_checkpoint",
-                        workout_batch(state_dir, tables.read(spark, folder, "workouts")))
+                        workout_batch(state_dir, tables.read(spark, folder, "workouts"), tables.read(spark, folder, "workout_sets")))
     sets = store.stored_sets(spark, state_dir)
     return sets.select(
         "source_log_id", "owner_id", "workout_date", "muscle_group", "line_no", "exercise_name", "set_number",

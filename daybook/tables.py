@@ -50,16 +50,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the shared folder for one run of a writing job."""
     return f"{shared_dir(spark)}/daybook/{kind}/{uuid.uuid4().hex}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a document table over all cores when its scan yields fewer splits than cores.
-
-    A small Parquet file is one split, which would parse every document in
-    one task. Large inputs already have many splits and are left as they are,
-    so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
