@@ -27,7 +27,8 @@ from daybook.plans import store
 from daybook.plans.ingest import exists, is_dir
 from daybook.sources import ledger, notes
 
-CALLOUT_KEY = ["owner_id", "metric", "date", "check"]
+# Metric records are stored by series in so many drawers, and a batch opens only those of the series it touches.
+DRAWERS = 256
 
 
 def source_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -57,8 +58,10 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, process) -> None:
     query.awaitTermination()
 
 
-def _write(df: DataFrame, state_dir: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{state_dir}/{table}/run={batch_id}")
+def _write(df: DataFrame, state_dir: str, table: str, batch_id: int, *partition_by: str) -> None:
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{state_dir}/{table}/run={batch_id}")
 
 
 def _latest(versions: DataFrame, keys, order) -> DataFrame:
@@ -130,10 +133,12 @@ def day_notes_stream_blocks(spark: SparkSession, folder: str, state_dir: str | N
 def metric_batch(state_dir: str, k: float = 2.0, n: int = 7):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write(batch.select("owner_id", "metric", "day", "value", "recorded_at"), state_dir, "records", batch_id)
+        drawer = F.pmod(F.xxhash64("owner_id", "metric"), F.lit(DRAWERS)).cast("int").alias("drawer")
+        _write(batch.select("owner_id", "metric", "day", "value", "recorded_at", drawer), state_dir, "records", batch_id, "drawer")
         touched = batch.select("owner_id", "metric").distinct()
+        drawers = [row.drawer for row in touched.select(drawer).distinct().collect()]
         _write(touched, state_dir, "touched", batch_id)
-        records = spark.read.parquet(f"{state_dir}/records").join(touched, ["owner_id", "metric"], "left_semi")
+        records = spark.read.parquet(f"{state_dir}/records").where(F.col("drawer").isin(drawers)).join(touched, ["owner_id", "metric"], "left_semi")
         series = co.metric_series(records)
         found = co.deviation_callouts(series, k, n)
         _write(found.select("owner_id", "metric", "date", "check", "value", "std_devs_away"), state_dir, "callouts",
