@@ -221,11 +221,6 @@ def runway(burn: DataFrame, net_worth: DataFrame, fractions=RUNWAY_FRACTIONS) ->
     )
 
 
-def runway_label(v: Column) -> Column:
-    """Net worth in Indian units for display (e.g. '35.00 L')."""
-    return indian_units(v)
-
-
 def daily_spend(spend: DataFrame) -> DataFrame:
     """Daily series per owner: x = sum of amounts as double, on days with rows."""
     return spend.groupBy("owner_id", "date").agg(F.sum("amount").cast("double").alias("value"))
@@ -248,3 +243,39 @@ def monthly_net(payins: DataFrame, postings: DataFrame) -> DataFrame:
         "owner_id", "month", "payins", "spend", net.alias("net"),
         F.when(net >= 0, F.lit("positive")).otherwise(F.lit("negative")).alias("status"),
     )
+
+
+def against_budget(spend: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Spending (owner_id, month, level2, amount) beside the latest budget of each month and category.
+
+    A later entry replaces an earlier one (ties: greatest budget_id), and one without amount withdraws the budget.
+    """
+    limits = (budgets.groupBy("owner_id", month_label(F.col("month")).alias("month"), "category")
+              .agg(F.max(F.struct("entered_at", "budget_id", "amount")).alias("latest"))
+              .select("owner_id", "month", "category", F.lit(None).cast("decimal(18,2)").alias("spend"), F.col("latest.amount").alias("budget"))
+              .where("budget IS NOT NULL"))
+    spent = spend.select("owner_id", "month", F.col("level2").alias("category"), F.col("amount").alias("spend"), F.lit(None).cast("decimal(18,2)").alias("budget"))
+    both = spent.unionByName(limits).groupBy("owner_id", "month", "category").agg(
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(18,2)").alias("spend"), F.max("budget").alias("budget"))
+
+    def excess(more: str, less: str) -> Column:
+        return F.when(F.col("budget").isNotNull(), F.greatest(F.col(more) - F.col(less), F.lit(0))).cast("decimal(18,2)")
+
+    return both.select("*", excess("spend", "budget").alias("over"), excess("budget", "spend").alias("under"))
+
+
+def net_worth_by_month(snapshots: DataFrame, burns: DataFrame) -> DataFrame:
+    """Each owner's last net worth of every month with a snapshot, its change, and the months it lasts at the burn known then."""
+    month = month_label(F.col("taken_on")).alias("month")
+    worth = (snapshots.where(F.col("net_worth").isNotNull()).groupBy("owner_id", month)
+             .agg(F.max(F.struct("taken_on", "snapshot_id", "net_worth")).alias("s"))
+             .select("owner_id", "month", F.col("s.net_worth").alias("net_worth")))
+    months = (worth.unionByName(burns.select("owner_id", "month", "burn"), allowMissingColumns=True)
+              .groupBy("owner_id", "month").agg(F.max("net_worth").alias("net_worth"), F.max("burn").alias("burn")))
+    so_far = Window.partitionBy("owner_id").orderBy("month")
+    listed = months.withColumn("burn", F.last("burn", ignorenulls=True).over(so_far)).where(F.col("net_worth").isNotNull())
+    net_worth = F.col("net_worth")
+    return listed.select(
+        "owner_id", "month", "net_worth", (net_worth - F.lag("net_worth").over(so_far)).cast("decimal(18,2)").alias("change"), "burn",
+        F.try_divide(net_worth.cast("double"), F.nullif(F.col("burn").cast("double"), F.lit(0.0))).alias("runway_months"),
+        indian_units(net_worth).alias("label"))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.text import WS, strip
+
 
 def pick_topic(topics: DataFrame, seed: int = 0, overrides: DataFrame | None = None) -> DataFrame:
     """One topic per owner: the override if given, else a uniformly random topic row.
@@ -21,3 +26,21 @@ def pick_topic(topics: DataFrame, seed: int = 0, overrides: DataFrame | None = N
         return picks
     o = overrides.select("owner_id", F.col("topic").alias("override"))
     return picks.join(o, "owner_id", "left").select("owner_id", F.coalesce("override", "topic").alias("topic"))
+
+
+def common_form(topic: Column) -> Column:
+    """Lower case, composed letters, and single spaces."""
+    @F.pandas_udf("string")
+    def composed(values: pd.Series) -> pd.Series:
+        return values.map(lambda value: None if value is None else unicodedata.normalize("NFC", unicodedata.normalize("NFC", value).lower()))
+
+    return F.regexp_replace(strip(composed(topic)), f"{WS}+", " ")
+
+
+def repeated_topics(topics: DataFrame, notes: DataFrame) -> DataFrame:
+    """Topics that occur in two or more of an owner's notes, told apart by path."""
+    paths = notes.select("doc_id", "path")
+    return (topics.join(paths, "doc_id").groupBy("owner_id", "topic", "path").agg(F.count("*").alias("n"))
+            .withColumn("topic", common_form(F.col("topic")))
+            .groupBy("owner_id", "topic").agg(F.array_sort(F.collect_set("path")).alias("notes"), F.sum("n").alias("occurrences"))
+            .where(F.size("notes") >= 2))

@@ -194,3 +194,13 @@ def expense_breakdown_report(
     category_col = F.when(F.col("g") == 1, F.col("level_value")).when(F.col("g") == 2, F.col("drill.v"))
     return grouped.where((F.col("g") != 2) | F.col("drill").isNotNull()).select(
         "owner_id", panel.alias("panel"), "period_label", category_col.alias("category"), "amount")
+
+
+def monthly_category_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending per owner, month and category against the owner's budget, with the amounts over and under it."""
+    return sp.against_budget(monthly_category_spend(spark, folder), tables.read(spark, folder, "category_budgets"))
+
+
+def net_worth_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each owner's net worth month by month in Indian units, its change, and how long it would last."""
+    return sp.net_worth_by_month(tables.read(spark, folder, "net_worth_snapshots"), weighted_burn(spark, folder))

@@ -17,6 +17,7 @@ INPUT_TABLES = (
     "config_docs",
     "goal_edits",
     "net_worth_snapshots",
+    "category_budgets",
     "metric_days",
     "activity_rules",
     "exercise_vocab",
