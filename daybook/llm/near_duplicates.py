@@ -8,7 +8,8 @@ bands, and documents that agree in a band share a bucket.
 Documents with equal sets are one class, and classes take part once. In each bucket
 only a star is checked: the member that meets most others, against the rest. Classes joined
 by then need no more checks, so later rounds check stars around other members only between
-components, and the last round checks what is left between components of a bucket.
+components. The last round checks all that is left between components of a bucket and may be
+similar by an estimate from a thousand bins.
 Every link is confirmed on full sets.
 """
 
@@ -16,6 +17,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,11 @@ from daybook.operators.components import connected_components
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, BAND_BINS = 32, 5
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
+TAG_BINS = 1024  # of four bits each, for estimates
+# Pairs estimated this much below the limit are not similar: the estimate's deviation is 0.014 at most, and it errs upwards by 0.017.
+ESTIMATE_MARGIN = 0.035
+GLANCE, GLANCE_MARGIN = 12, 0.15  # the same with the first numbers only: a deviation of 0.031
 _BINS = BANDS * BAND_BINS
 _numbers = np.random.default_rng(5)
 # For each bin, the place of every bin in the order in which it looks for a filled one.
@@ -70,6 +77,31 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return _mixed(rows.sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def tags(shingles: np.ndarray) -> np.ndarray:
+    """Four bits of the smallest hash in each of many bins, 0 for an empty bin, packed in 64 numbers."""
+    found = np.zeros(TAG_BINS, np.uint64)
+    found[((shingles >> np.uint64(8)) % np.uint64(TAG_BINS)).astype(np.int64)[::-1]] = (np.uint64(1) + (shingles >> np.uint64(24)) % np.uint64(15))[::-1]
+    return (found.reshape(-1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(1, dtype=np.uint64).view(np.int64)
+
+
+def _filled(tag: Column) -> Column:
+    """How many of a number's sixteen groups of four bits are not 0."""
+    tag = tag.bitwiseOR(F.shiftrightunsigned(tag, 1))
+    return F.bit_count(tag.bitwiseOR(F.shiftrightunsigned(tag, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+
+
+def _may_be_similar(one: str, other: str) -> Column:
+    """Whether the share of equal tags, among bins that either set fills, is near the limit or above it.
+
+    A look at the first few numbers settles most pairs.
+    """
+    limit = MIN_PERCENT / 100
+    few = [(F.col(one)[k], F.col(other)[k]) for k in range(GLANCE)]
+    differ, either = (reduce(add, (_filled(both(a, b)) for a, b in few)) for both in (Column.bitwiseXOR, Column.bitwiseOR))
+    counts = F.zip_with(one, other, lambda a, b: _filled(a.bitwiseXOR(b)) - (1 - limit + ESTIMATE_MARGIN) * _filled(a.bitwiseOR(b)))
+    return (differ <= (1 - limit + GLANCE_MARGIN) * either) & (F.aggregate(counts, F.lit(0.0), lambda total, x: total + x) <= 0)
+
+
 def _word_hashes() -> RecentlyUsed:
     return RecentlyUsed(300_000, xxhash.xxh3_64_intdigest)
 
@@ -93,16 +125,18 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """(node, shingles): packed sorted shingle hashes of (doc_id, text) rows."""
+    """(node, shingles, tags) of (doc_id, text) rows: packed sorted shingle hashes, and bits for estimates."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _word_hashes()
         for batch in batches:
             for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
-                packed = [shingle_set(text.as_py() or b"", hashes.__getitem__).tobytes() for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["node", "shingles"])
+                found = [shingle_set(text.as_py() or b"", hashes.__getitem__) for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), pa.array([shingles.tobytes() for shingles in found], pa.binary()),
+                    pa.array([tags(shingles) for shingles in found], pa.list_(pa.int64()))], ["node", "shingles", "tags"])
 
-    return docs.mapInArrow(run, "node bigint, shingles binary")
+    return docs.mapInArrow(run, "node bigint, shingles binary, tags array<bigint>")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -119,7 +153,10 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 similar.append(100 * common >= MIN_PERCENT * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    with_sets = (pairs.join(sets.toDF("b", "other"), "b").join(sets.toDF("a", "one"), "a").select("a", "b", "one", "other"))
+    def side(node: str, shingles: str) -> DataFrame:
+        return sets.select(F.col("node").alias(node), F.col("shingles").alias(shingles))
+
+    with_sets = pairs.join(side("b", "other"), "b").join(side("a", "one"), "a").select("a", "b", "one", "other")
     return with_sets.mapInArrow(run, "a bigint, b bigint")
 
 
@@ -140,11 +177,15 @@ def _star(members: DataFrame, turn: int) -> DataFrame:
             .select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct())
 
 
-def _rest(members: DataFrame) -> DataFrame:
-    """Pairs between the components of each bucket."""
-    other = members.select("bucket", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "size")))
-    return (members.join(other, "bucket")
-            .where((F.col("component") < F.col("other_component")) & _similar_sizes(F.col("size"), F.col("other_size")))
+def _rest(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs between the components of each bucket that may be similar by their tags."""
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    left = members.join(mixed.select("bucket"), "bucket", "left_semi").join(sets.select("node", "tags"), "node").select(
+        "bucket", "node", "component", "size", "tags")
+    other = left.select("bucket", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "size", "tags")))
+    return (left.join(other, "bucket")
+            .where((F.col("component") < F.col("other_component")) & _similar_sizes(F.col("size"), F.col("other_size"))
+                   & _may_be_similar("tags", "other_tags"))
             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
 
 
@@ -179,7 +220,7 @@ def near_duplicates(docs: DataFrame, work_dir: str, id_column: str = "doc_id", t
     components = links.toDF("node", "component")
     for turn in range(STAR_ROUNDS + 1):
         placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = _star(placed, turn) if turn < STAR_ROUNDS else _rest(placed)
+        pairs = _star(placed, turn) if turn < STAR_ROUNDS else _rest(placed, sets)
         confirm(pairs, sets).write.parquet(f"{work_dir}/links/turn={turn}")
         links = spark.read.parquet(f"{work_dir}/links/turn={turn}").unionByName(components.toDF("a", "b"))
         components = connected_components(links)
