@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daybook import tables
 from daybook.functions.calendar import period_label
+from daybook.operators import balances
 from daybook.operators import spending as sp
 from daybook.operators.callouts import series_spikes
 from daybook.plans import ingest
@@ -204,3 +205,13 @@ def monthly_category_budget(spark: SparkSession, folder: str) -> DataFrame:
 def net_worth_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each owner's net worth month by month in Indian units, its change, and how long it would last."""
     return sp.net_worth_by_month(tables.read(spark, folder, "net_worth_snapshots"), weighted_burn(spark, folder))
+
+
+def ledger_balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger transactions whose postings do not balance, per owner and file."""
+    return balances.unbalanced_transactions(ledger.ledger_transactions(tables.read(spark, folder, "ledger_docs")))
+
+
+def account_balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly change and closing balance of every ledger account, opening balances included."""
+    return balances.account_balances(ledger.ledger_transactions(tables.read(spark, folder, "ledger_docs"), opening_balances=True))

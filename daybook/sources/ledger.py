@@ -16,7 +16,7 @@ columns and applied to the parsed rows with a semi join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import WS, is_blank, lines, strip
@@ -171,3 +171,44 @@ def postings_of(lines_df: DataFrame) -> DataFrame:
 def rejects_of(lines_df: DataFrame) -> DataFrame:
     return lines_df.where(F.col("kind") == "reject").select(*REJECT_COLUMNS)
 
+
+
+def _posting(line: Column) -> Column:
+    """A transaction's line without its comment: text, account, amount, and whether the amount is left out."""
+    text = strip(F.regexp_replace(line, "(?s);.*$", ""))
+    has_amount = F.contains(text, F.lit("₹"))
+    signed = "(?s)^([^₹]*?)(-?)₹(-?)([0-9.,]*)"
+    number = F.regexp_replace(F.regexp_extract(text, signed, 4), ",", "")
+    amount = F.when(has_amount & F.regexp_like(number, F.lit(AMOUNT_RE)), number.try_cast("decimal(18,2)"))
+    minus = F.concat(F.regexp_extract(text, signed, 2), F.regexp_extract(text, signed, 3)) != ""
+    return F.struct(
+        text.alias("text"),
+        F.when(has_amount, strip(F.regexp_extract(text, signed, 1))).otherwise(text).alias("account"),
+        F.when(minus, -amount).otherwise(amount).cast("decimal(28,2)").alias("amount"),
+        # Two spaces or a tab without a rupee sign set off an amount in another currency.
+        (~has_amount & ~F.regexp_like(text, F.lit("\t|  "))).alias("elided"),
+    )
+
+
+def ledger_transactions(ledger_docs: DataFrame, opening_balances: bool = False) -> DataFrame:
+    """One row per transaction of the latest uploads, with all its postings.
+
+    Columns: owner_id, doc_id, path, block_no, date (null if impossible), description, postings, n_elided,
+    n_unreadable, and total, the sum of the readable amounts.
+    """
+    header = strip(F.col("block")[0])
+    blocks = _blocks(ledger_docs).where(F.regexp_like(header, F.lit(HEADER_RE)))
+    if not opening_balances:
+        blocks = blocks.where(~F.exists("block", lambda line: F.contains(line, F.lit(OPENING_MARKER))))
+    postings = F.filter(F.transform(F.slice("block", 2, F.size("block")), _posting), lambda posting: posting["text"] != "")
+    rows = blocks.select(
+        "owner_id", "doc_id", "block_no", F.try_to_date(F.regexp_extract(header, HEADER_RE, 1), "yyyy/MM/dd").alias("date"),
+        strip(F.regexp_extract(header, HEADER_RE, 2)).alias("description"), postings.alias("postings"))
+    total = F.aggregate("postings", F.lit(0).cast("decimal(28,2)"),
+                        lambda total, posting: (total + F.coalesce(posting["amount"], F.lit(0))).cast("decimal(28,2)"))
+    counted = rows.select(
+        "*", F.size(F.filter("postings", lambda posting: posting["elided"])).alias("n_elided"),
+        F.size(F.filter("postings", lambda posting: posting["amount"].isNull() & ~posting["elided"])).alias("n_unreadable"),
+        total.alias("total"))
+    paths = ledger_docs.select("doc_id", "path").join(latest_uploads(ledger_docs), "doc_id", "left_semi")
+    return counted.join(paths, "doc_id")

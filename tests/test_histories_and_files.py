@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import indian_units
-from daybook.operators import goals, spending, topics
+from daybook.operators import balances, goals, spending, topics
 from daybook.plans import goals as goal_plans
 from daybook.sources import files, ledger, notes
 
@@ -70,3 +70,48 @@ def test_imported_files_give_the_same_rows(spark, tmp_path):
                                   "doc_id string, owner_id bigint, path string, text string, uploaded_at timestamp_ntz")
     assert ledger.ledger_postings(files.ledger_docs(imported)).collect() == ledger.ledger_postings(table).collect()
     assert [(row.owner_id, row.duration_min, row.activity) for row in notes.time_blocks(files.day_notes(imported), None, None).collect()] == [(7, 90, "Läsa")]
+
+
+LEDGER = """2024/01/01 Starting Balances
+  Assets:Bank  ₹1,000.00
+  Equity
+
+2024/01/05 Shop
+  Expenses:Food  ₹10.50 ; ₹99
+  Assets:My bank  -₹10.50
+
+2024/02/30 Bad day
+  A  ₹1
+  B  ₹-2
+
+2024/02/03 Omitted
+  Expenses:Food  ₹4
+  Assets:Bank
+
+2024/02/04 Twice
+  A
+  B
+
+2024/02/05 Dollars
+  A  $5
+  B  ₹5
+
+2024/02/06 Odd
+  A  ₹1.2.3
+  B  ₹0.10
+  ; nothing
+"""
+
+
+def test_balances(spark):
+    docs = spark.createDataFrame([("old", 1, "p", "2024/01/01 x\n  A  ₹1", AT), ("new", 1, "p", LEDGER, AT + dt.timedelta(1)), ("none", 1, "q", None, AT)],
+                                 "doc_id string, owner_id bigint, path string, text string, uploaded_at timestamp_ntz")
+    found = balances.unbalanced_transactions(ledger.ledger_transactions(docs)).orderBy("block_no").collect()
+    assert [(row.block_no, row.date, row.reason, row.difference) for row in found] == [
+        (3, None, "unbalanced", -1), (5, dt.date(2024, 2, 4), "several_elided", None),
+        (6, dt.date(2024, 2, 5), "unreadable", None), (7, dt.date(2024, 2, 6), "unreadable", None)]
+    history = balances.account_balances(ledger.ledger_transactions(docs, opening_balances=True)).collect()
+    assert {(row.account, row.month): (row.change, row.balance) for row in history} == {
+        ("Assets:Bank", "2024-01"): (1000, 1000), ("Equity", "2024-01"): (-1000, -1000), ("Assets:Bank", "2024-02"): (-4, 996),
+        ("Expenses:Food", "2024-01"): (Decimal("10.5"), Decimal("10.5")), ("Expenses:Food", "2024-02"): (4, Decimal("14.5")),
+        ("Assets:My bank", "2024-01"): (Decimal("-10.5"), Decimal("-10.5"))}
