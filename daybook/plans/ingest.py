@@ -52,7 +52,7 @@ def write_once(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
             # Rows of one partition meet in few files; large partitions are still split.
             df = df.hint("rebalance", *partition_by)
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # a partitioned table without rows has no file to read a schema from
 
 
 def ingest(docs: DataFrame, id_column: str, parse: Callable[[DataFrame], DataFrame], out_dir: str, source: str,
@@ -68,8 +68,9 @@ def ingest(docs: DataFrame, id_column: str, parse: Callable[[DataFrame], DataFra
         return rows.join(spark.read.parquet(*(f"{listed}/run={other}" for other in others)), id_column, "left_anti")
 
     taken = not_seen(write_once(not_seen(docs.select(id_column)), f"{listed}/run={run}"))
-    write_once(parse(docs.join(taken, id_column, "left_semi")), f"{ingested}/run={run}", *partition_by)
-    return (spark.read.option("basePath", ingested)
+    parsed = parse(docs.join(taken, id_column, "left_semi"))
+    write_once(parsed, f"{ingested}/run={run}", *partition_by)
+    return (spark.read.schema(parsed.schema).option("basePath", ingested)
             .parquet(*(f"{ingested}/run={done}" for done in complete_runs(spark, ingested))).drop("run"))
 
 
