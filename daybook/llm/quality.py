@@ -105,7 +105,10 @@ def score_quality(docs: DataFrame, rules: Rules, text_column: str = "text") -> D
     Null and empty texts are scored like any other.
     """
     measured = statistics(F.col(text_column))
-    held = docs.select(F.struct(*docs.columns).alias("_row"), *(column.alias(name) for name, column in measured.items()))
-    scored = held.select("_row", rules.score().alias("_score"))
+    # A filter on `predicted` would be pushed below the statistics and compute them again for every rule that uses them.
+    # It cannot pass the row number, which is not deterministic.
+    held = docs.select(F.struct(*docs.columns).alias("_row"), F.monotonically_increasing_id().alias("_number"),
+                       *(column.alias(name) for name, column in measured.items()))
+    scored = held.select("_row", "_number", rules.score().alias("_score"))
     kept = [F.col("_row").getField(name).alias(name) for name in docs.columns if name not in ("score", "predicted")]
-    return scored.select(*kept, F.col("_score").alias("score"), (F.col("_score") >= MIN_SCORE).cast("int").alias("predicted"))
+    return scored.select(*kept, F.col("_score").alias("score"), ((F.col("_score") >= MIN_SCORE) & (F.col("_number") >= 0)).cast("int").alias("predicted"))
