@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.workers import once_per_worker
 
-TRAINING_DOCUMENTS = 1500  # at most, per language
+TRAINING_DOCUMENTS = 1000  # at most, per language; up to this number Spark ranks within tasks before it shuffles
 MAX_GRAMS = 200_000  # most frequent runs of four bytes per model; bounds what the driver holds
 BLOCK = 1 << 20
 UNKNOWN = "und"
@@ -132,8 +132,10 @@ def learn_languages(labelled: DataFrame, id_column: str = "doc_id", documents: i
     Rows with a null text or language are left out; without any row left, every text is of unknown language.
     """
     known = labelled.selectExpr(f"`{id_column}` AS doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    ranked = known.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
-    counts = count_grams(ranked.where(F.col("place") <= documents)).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas()
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.select("lang", "doc_id").withColumn("place", F.row_number().over(first)).where(F.col("place") <= documents)
+    # Ids are chosen without their texts, and there are few of them, so texts are not shuffled.
+    counts = count_grams(known.join(F.broadcast(chosen.select("lang", "doc_id")), ["lang", "doc_id"], "left_semi")).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas()
     langs = sorted(counts["lang"].unique())
     index = counts["lang"].map({lang: i for i, lang in enumerate(langs)}).to_numpy(np.int64)
     if not langs:

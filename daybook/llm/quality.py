@@ -81,7 +81,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     """
     chosen = (labels.where("label IN (0, 1)").select(F.col("doc_id").alias("_id"), F.col("label").cast("double").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
-    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(chosen, "_id")
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(F.broadcast(chosen), "_id")
     measured = statistics(F.col("_text"))
     table = VectorAssembler(inputCols=list(measured), outputCol="features").transform(
         # The sample is bounded, so a few partitions hold its numbers and keep the many passes over it short.
