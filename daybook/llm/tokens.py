@@ -27,7 +27,7 @@ from daybook.llm.workers import once_per_worker
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The characters that \s matches in the split pattern.
-WHITE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _FIRST_CUT = re.compile(f"[^{WHITE}](?=[{WHITE}])")
 _LAST_CUT = re.compile(f"(?s:.*)[^{WHITE}](?=[{WHITE}])")
