@@ -16,7 +16,8 @@ Every link is confirmed on full sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import add
 
@@ -34,9 +35,8 @@ MIN_PERCENT = 75
 BANDS, BAND_BINS = 32, 5
 STAR_ROUNDS = 2
 TAG_BINS = 1024  # of four bits each, for estimates
-# Pairs estimated this much below the limit are not similar: the estimate's deviation is 0.014 at most, and it errs upwards by 0.017.
-ESTIMATE_MARGIN = 0.035
-GLANCE, GLANCE_MARGIN = 12, 0.15  # the same with the first numbers only: a deviation of 0.031
+GLANCE = 12  # numbers of a first look, with sixteen bins each
+DEVIATIONS = 5  # Pairs are not similar when their differing bins exceed the expected number by so many standard deviations.
 _BINS = BANDS * BAND_BINS
 _numbers = np.random.default_rng(5)
 # For each bin, the place of every bin in the order in which it looks for a filled one.
@@ -90,16 +90,36 @@ def _filled(tag: Column) -> Column:
     return F.bit_count(tag.bitwiseOR(F.shiftrightunsigned(tag, 2)).bitwiseAND(F.lit(0x1111111111111111)))
 
 
-def _may_be_similar(one: str, other: str) -> Column:
-    """Whether the share of equal tags, among bins that either set fills, is near the limit or above it.
+def _may_be_similar(one: str, other: str, shingles: Column) -> Column:
+    """Whether two sets with so many shingles together may be similar, by their tags.
 
-    A look at the first few numbers settles most pairs.
+    A differing bin holds a shingle that only one set has, and similar sets have few of those for their sizes; over all
+    bins this bound is exact, and it is sharp for short texts. In long texts many shingles share a bin, so there the share
+    of differing bins, among those that either set fills, is compared with the limit. A look at the first few numbers
+    settles most pairs.
     """
-    limit = MIN_PERCENT / 100
-    few = [(F.col(one)[k], F.col(other)[k]) for k in range(GLANCE)]
-    differ, either = (reduce(add, (_filled(both(a, b)) for a, b in few)) for both in (Column.bitwiseXOR, Column.bitwiseOR))
-    counts = F.zip_with(one, other, lambda a, b: _filled(a.bitwiseXOR(b)) - (1 - limit + ESTIMATE_MARGIN) * _filled(a.bitwiseOR(b)))
-    return (differ <= (1 - limit + GLANCE_MARGIN) * either) & (F.aggregate(counts, F.lit(0.0), lambda total, x: total + x) <= 0)
+    share = 1 - MIN_PERCENT / 100
+    single = share / (2 - share) * shingles  # the most shingles that only one of two similar sets has
+
+    def by_size(part: float) -> Column:
+        return part * single + DEVIATIONS * F.sqrt(part * (1 - part) * single) + 1e-6
+
+    def by_share(bins: int) -> tuple[float, float]:
+        """Slope and start of a line over the filled bins, never below the deviations that it stands for."""
+        deviation = DEVIATIONS * math.sqrt(share * (1 - share) * bins) / 2
+        return share + deviation / bins, deviation
+
+    def first(both: Callable[[Column, Column], Column]) -> Column:
+        return reduce(add, (_filled(both(F.col(one)[k], F.col(other)[k])) for k in range(GLANCE)))
+
+    def whole(count: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(F.zip_with(one, other, count), F.lit(0.0), lambda total, x: total + x)
+
+    slope, start = by_share(16 * GLANCE)
+    glance = first(Column.bitwiseXOR) <= F.least(by_size(16 * GLANCE / TAG_BINS), slope * first(Column.bitwiseOR) + start)
+    slope, start = by_share(TAG_BINS)
+    return (glance & (whole(lambda a, b: _filled(a.bitwiseXOR(b))) <= by_size(1))
+            & (whole(lambda a, b: _filled(a.bitwiseXOR(b)) - slope * _filled(a.bitwiseOR(b))) <= start))
 
 
 def _word_hashes() -> RecentlyUsed:
@@ -185,7 +205,7 @@ def _rest(members: DataFrame, sets: DataFrame) -> DataFrame:
     other = left.select("bucket", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "size", "tags")))
     return (left.join(other, "bucket")
             .where((F.col("component") < F.col("other_component")) & _similar_sizes(F.col("size"), F.col("other_size"))
-                   & _may_be_similar("tags", "other_tags"))
+                   & _may_be_similar("tags", "other_tags", F.col("size") + F.col("other_size")))
             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
 
 

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import xxhash
+
 from daybook.llm import near_duplicates as nd
 
 
@@ -58,3 +61,22 @@ def test_odd_rows(spark, tmp_path):
     found = sorted(map(tuple, nd.near_duplicates(docs, f"{tmp_path}/work").collect()), key=str)
     assert found == sorted([(2, 4, 2, True), (5, 4, 2, False), (5, 4, 2, False), (None, 4, None, True), (7, 0, 7, True)], key=str)
     assert nd.near_duplicates(docs.limit(0), f"{tmp_path}/none").count() == 0
+
+
+def test_short_copies_in_one_bucket(spark):
+    """Pairs of short texts around one passage all reach the comparison of full sets, and few others do."""
+    pick = random.Random(11)
+
+    def words(n):
+        return ["".join(pick.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    passage, found = words(12), []
+    for _ in range(200):
+        text = passage + words(24)
+        found += [nd.shingle_set(" ".join(text + words(5)).encode(), xxhash.xxh3_64_intdigest) for _ in range(2)]
+    members = spark.createDataFrame([(1, i, i, len(x)) for i, x in enumerate(found)], "bucket bigint, node bigint, component bigint, size bigint")
+    sets = spark.createDataFrame([(i, nd.tags(x).tolist()) for i, x in enumerate(found)], "node bigint, tags array<bigint>")
+    left = {tuple(sorted(row)) for row in nd._rest(members, sets).collect()}
+    similar = {(i, i + 1) for i in range(0, 400, 2)}
+    assert all(100 * len(np.intersect1d(found[a], found[b])) >= 75 * len(np.union1d(found[a], found[b])) for a, b in similar)
+    assert similar <= left and len(left) < 220
