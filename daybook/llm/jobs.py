@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import language_id, language_model, mixing, near_duplicates, quality, repetition, token_files, tokens, top_k, url_filter
+from daybook.llm import (
+    chat_windows,
+    filter_audit,
+    language_id,
+    language_model,
+    mixing,
+    near_duplicates,
+    quality,
+    repetition,
+    source_divergence,
+    token_files,
+    tokens,
+    top_k,
+    url_filter,
+)
 from daybook.tables import new_run_dir, read
 
 
@@ -148,3 +162,47 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = with_domain(read(spark, folder, "documents"))
     return mixing.mix(docs, new_run_dir(spark, "mixing"), MIX_WEIGHTS, epochs=3).select("doc_id", "domain", "lang", "source", "epoch")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every source, at every step of every order of the filters.
+
+    Returns part (the source; null: empty), filter_order, step, kept, removed, redundant, unique_fails, good_lost,
+    toxic_lost, shapley.
+    """
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    failed = filter_audit.failed_filters(read(spark, folder, "documents")).join(labels, "doc_id", "left")
+    return filter_audit.audit_orders(failed.withColumn("part", F.coalesce("source", F.lit(""))))
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary lies from the other sources of its language, and the terms that set it apart.
+
+    Returns lang, source, part ('pair' or 'term'), item (another source or a term), value, rank.
+    """
+    return source_divergence.divergence(read(spark, folder, "documents"), new_run_dir(spark, "source_divergence"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations as training windows, read the windows back, and give digests of what they hold.
+
+    Returns conv_id, n_turns, turns_sha256 (role, line break, text, line break for each turn), loss_chars and loss_sha256
+    (of all texts to learn), formatted_chars (of all windows), n_windows. A digest needs its conversation's whole text in one row.
+    """
+    windows = chat_windows.format_windows(conversations)
+    turns = chat_windows.read_turns(F.col("text"), F.col("n_repeated"))
+    read_back = windows.select(
+        "conv_id", "stretch", "window", F.length("text").alias("chars"), F.size(turns).alias("n_turns"),
+        F.array_join(F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "").alias("turns"),
+        F.array_join(chat_windows.read_targets(F.col("text"), F.col("targets")), "").alias("loss"))
+
+    def whole(column: str) -> Column:
+        return F.array_join(F.transform("windows", lambda window: window[column]), "")
+
+    return (read_back.groupBy("conv_id")
+            .agg(F.array_sort(F.collect_list(F.struct("stretch", "window", "turns", "loss"))).alias("windows"),
+                 F.sum("n_turns").alias("n_turns"), F.sum("chars").alias("formatted_chars"))
+            .select("conv_id", "n_turns", F.sha2(whole("turns"), 256).alias("turns_sha256"),
+                    F.length(whole("loss")).cast("bigint").alias("loss_chars"), F.sha2(whole("loss"), 256).alias("loss_sha256"),
+                    "formatted_chars", F.size("windows").alias("n_windows")))
