@@ -4,7 +4,8 @@
 documents to target weights, ``quality`` and ``repetition`` judge documents,
 ``near_duplicates`` groups near copies, ``language_id`` and ``language_model``
 score text, ``top_k`` searches vectors and ``url_filter`` judges addresses.
-``jobs`` applies them to a folder of tables.
+``chat_windows`` formats conversations, ``filter_audit`` shows how text filters
+interact, and ``source_divergence`` how sources differ in their words. ``jobs`` applies them to a folder of tables.
 """
 
 import sys

@@ -122,13 +122,16 @@ class TextRanges:
 def adaptive_ranges(texts: DataFrame) -> tuple[TextRanges, int]:
     """Ranges for a table of (doc_id, text), about RANGE_BYTES each, and their number.
 
-    The bounds come from at most MAX_SAMPLED beginnings of SAMPLED_CHARS characters; every text falls into some range.
+    The bounds come from about SAMPLED_PER_RANGE beginnings for each range (MAX_SAMPLED at most in all), SAMPLED_CHARS
+    characters each; every text falls into some range.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     n_ranges = max(1, math.ceil(size / RANGE_BYTES))
-    beginnings = (texts.select(F.xxhash64("doc_id").alias("drawn"), F.substring("text", 1, SAMPLED_CHARS).cast("binary").alias("beginning"))
-                  .orderBy("drawn").limit(min(MAX_SAMPLED, SAMPLED_PER_RANGE * n_ranges)))
-    sample = [bytes(row.beginning) for row in beginnings.collect()] if n_ranges > 1 else []
+    sample: list[bytes] = []
+    if n_ranges > 1:
+        wanted = min(MAX_SAMPLED, SAMPLED_PER_RANGE * n_ranges)
+        beginnings = texts.select(F.substring("text", 1, SAMPLED_CHARS).cast("binary")).sample(min(1.0, wanted / rows), seed=0)
+        sample = [bytes(row[0]) for row in beginnings.collect()]
     return TextRanges(sample, n_ranges if sample else 1), n_ranges
 
 
@@ -170,7 +173,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
 
     examined = texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(
         examine, "doc_id bigint, source string, failed int, text binary, place int")
-    return examined.repartition(n_ranges, "place").mapInArrow(find_copies, "doc_id bigint, source string, failed int")
+    return examined.repartitionById(n_ranges, "place").mapInArrow(find_copies, "doc_id bigint, source string, failed int")
 
 
 def _steps() -> Column:
