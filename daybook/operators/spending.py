@@ -175,6 +175,25 @@ def monthly_spend(spend: DataFrame) -> DataFrame:
     )
 
 
+def recurring_payments(spend: DataFrame, min_months: int = 3) -> DataFrame:
+    """Payments made in at least min_months calendar months in a row, one row for each such run.
+
+    A payment is an owner's rows with the same levels and description (nulls equal each other). Returns these, first_month,
+    last_month, months, payments and their total. Rows are added up by month first, so runs are found among months.
+    """
+    payment = ["owner_id", "level1", "level2", "level3", "description"]
+    monthly = spend.groupBy(*payment, (F.year("date") * 12 + F.month("date")).alias("month_no")).agg(
+        F.min("date").alias("date"), F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+    # In a run, months and row numbers grow together.
+    run = F.col("month_no") - F.row_number().over(Window.partitionBy(*payment).orderBy("month_no"))
+    return (
+        monthly.withColumn("run", run).groupBy(*payment, "run")
+        .agg(month_label(F.min("date")).alias("first_month"), month_label(F.max("date")).alias("last_month"),
+             F.count("*").cast("int").alias("months"), F.sum("payments").alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("total"))
+        .where(F.col("months") >= min_months).drop("run")
+    )
+
+
 def weighted_burn(monthly: DataFrame, weights=BURN_WEIGHTS) -> DataFrame:
     """burn = 0.6 x + 0.3 x(previous month present) + 0.1 x(the one before); missing terms count 0.
 

@@ -9,7 +9,7 @@ aggregations with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.calendar import weekday_name
@@ -89,6 +89,42 @@ def day_timeline(classified: DataFrame) -> DataFrame:
     )
 
 
+def daily_coverage(blocks: DataFrame) -> DataFrame:
+    """How much of each day the blocks cover, per owner and date with a covered minute.
+
+    A block covers duration_min minutes from start_min on; those past midnight belong to the next date. Returns logged_min
+    (of all blocks together), covered_min (in any block), double_min (in two or more), untracked_min, and longest_gap_min
+    between midnights. Blocks that only touch do not overlap, and equal blocks count as often as they occur.
+
+    The day is swept along the minutes at which blocks start or end. These are summed up before anything is sorted,
+    so that a day has at most 1441 rows, however many blocks it has.
+    """
+    end = F.col("start_min") + F.col("duration_min")
+
+    def piece(date: Column, since: Column, until: Column) -> Column:
+        return F.struct(date.alias("date"), since.cast("int").alias("since"), until.cast("int").alias("until"))
+
+    pieces = F.filter(
+        F.array(piece(F.col("date"), F.col("start_min"), F.least(end, F.lit(1440))), piece(F.date_add("date", 1), F.lit(0), end - 1440)),
+        lambda p: p["until"] > p["since"])
+    edges = (
+        blocks.select("owner_id", F.inline(pieces))
+        .select("owner_id", "date", F.inline(F.array(
+            F.struct(F.col("since").alias("minute"), F.lit(1).alias("opened")), F.struct(F.col("until").alias("minute"), F.lit(-1).alias("opened")))))
+        .groupBy("owner_id", "date", "minute").agg(F.sum("opened").alias("opened"))
+    )
+    day = Window.partitionBy("owner_id", "date").orderBy("minute")
+    stretches = edges.select(
+        "owner_id", "date", "minute", (F.col("minute") - F.lag("minute", 1, 0).over(day)).alias("length"),
+        (F.sum("opened").over(day) - F.col("opened")).alias("depth"))
+    length, depth = F.col("length"), F.col("depth")
+    covered = F.sum(F.when(depth > 0, length).otherwise(0))
+    return stretches.groupBy("owner_id", "date").agg(
+        F.sum(length * depth).alias("logged_min"), covered.cast("int").alias("covered_min"),
+        F.sum(F.when(depth > 1, length).otherwise(0)).cast("int").alias("double_min"), (1440 - covered).cast("int").alias("untracked_min"),
+        F.greatest(F.max(F.when(depth == 0, length)), 1440 - F.max("minute")).cast("int").alias("longest_gap_min"))
+
+
 def unclassified_labels(blocks: DataFrame, rules) -> DataFrame:
     """Labels only the catch-all matches: block count, distinct owners and hours per exact label."""
     return (

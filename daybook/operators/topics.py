@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.text import WS, strip
 
+MIN_SIMILARITY = 0.6
+
 
 def pick_topic(topics: DataFrame, seed: int = 0, overrides: DataFrame | None = None) -> DataFrame:
     """One topic per owner: the override if given, else a uniformly random topic row.
@@ -37,6 +39,31 @@ def common_form(topic: Column) -> Column:
     return F.regexp_replace(strip(composed(topic)), f"{WS}+", " ")
 
 
+def similar_topics(topics: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Pairs of an owner's different topics (in their common form) that share most of their words.
+
+    similarity is the number of words in both topics by that in either, each word counted once. Words are runs of letters, marks and
+    digits; topics without any are in no pair. Two topics can only be that similar if their rarest words have one in common, so
+    pairs are looked up by those words instead of comparing all topics.
+    """
+    words = F.array_distinct(F.regexp_extract_all("topic", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)))
+    each = topics.select("owner_id", common_form(F.col("topic")).alias("topic")).distinct().select("owner_id", "topic", F.explode(words).alias("word"))
+    uses = each.groupBy("owner_id", "word").agg(F.count("*").alias("uses"))
+    ranked = each.join(uses, ["owner_id", "word"]).groupBy("owner_id", "topic").agg(F.array_sort(F.collect_list(F.struct("uses", "word"))).alias("ranked"))
+    size = F.size("words")
+    rare = F.slice("words", 1, (size - F.ceil(size * min_similarity - 1e-9) + 1).cast("int"))
+    index = ranked.select("owner_id", "topic", F.col("ranked.word").alias("words")).select("*", F.explode(rare).alias("word"))
+    a, b = index.alias("a"), index.alias("b")
+    shared = F.array_intersect("a.words", "b.words")
+    close = F.least(F.size("a.words"), F.size("b.words")) >= F.greatest(F.size("a.words"), F.size("b.words")) * min_similarity - 1e-9
+    # Both lists have the same order, so a pair is taken up at its first shared word only.
+    pairs = a.join(b, (F.col("a.owner_id") == F.col("b.owner_id")) & (F.col("a.word") == F.col("b.word")) & (F.col("a.topic") < F.col("b.topic"))
+                   & close & (F.get(shared, F.lit(0)) == F.col("a.word")))
+    similarity = F.size(shared) / (F.size("a.words") + F.size("b.words") - F.size(shared))
+    return pairs.select(F.col("a.owner_id").alias("owner_id"), F.col("a.topic").alias("topic_a"), F.col("b.topic").alias("topic_b"),
+                        similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+
+
 def repeated_topics(topics: DataFrame, notes: DataFrame) -> DataFrame:
     """Topics that occur in two or more of an owner's notes, told apart by path."""
     paths = notes.select("doc_id", "path")

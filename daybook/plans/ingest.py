@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from daybook.sources import ledger, notes
 
@@ -55,6 +56,19 @@ def write_once(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)  # a partitioned table without rows has no file to read a schema from
 
 
+def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of all complete runs under path, with the run's name as a column."""
+    runs = [f"{path}/run={run}" for run in complete_runs(spark, path)]
+    named = StructType([*schema.fields, StructField("run", StringType())])
+    return spark.read.schema(named).option("basePath", path).parquet(*runs) if runs else spark.createDataFrame([], named)
+
+
+def taken(spark: SparkSession, out_dir: str, source: str) -> DataFrame:
+    """(doc_id, run): the documents that each complete ingest of a source has taken."""
+    listed = read_runs(spark, f"{out_dir}/listed/{source}", StructType([StructField("doc_id", StringType())]))
+    return listed.where(F.col("run").isin(complete_runs(spark, f"{out_dir}/ingested/{source}")))
+
+
 def ingest(docs: DataFrame, id_column: str, parse: Callable[[DataFrame], DataFrame], out_dir: str, source: str,
            run: str = "first", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Parse the documents that no other run has taken; return the parsed rows of all complete runs."""
@@ -70,15 +84,18 @@ def ingest(docs: DataFrame, id_column: str, parse: Callable[[DataFrame], DataFra
     taken = not_seen(write_once(not_seen(docs.select(id_column)), f"{listed}/run={run}"))
     parsed = parse(docs.join(taken, id_column, "left_semi"))
     write_once(parsed, f"{ingested}/run={run}", *partition_by)
-    return (spark.read.schema(parsed.schema).option("basePath", ingested)
-            .parquet(*(f"{ingested}/run={done}" for done in complete_runs(spark, ingested))).drop("run"))
+    return read_runs(spark, ingested, parsed.schema).drop("run")
+
+
+def ledger_uploads(docs: DataFrame, out_dir: str, run: str = "first", source: str = "ledger") -> DataFrame:
+    """Ingested posting and reject lines of every upload, replaced or not, stored by kind and month."""
+    return ingest(docs, "doc_id", lambda new: ledger.parse_ledger_lines(new.select("owner_id", "doc_id", "text"))
+                  .withColumn("month", F.date_format("date", "yyyy-MM")), out_dir, source, run, ("kind", "month"))
 
 
 def ledger_lines(docs: DataFrame, out_dir: str, run: str = "first") -> DataFrame:
-    """Ingested posting and reject lines of the latest upload of every ledger, stored by kind and month."""
-    rows = ingest(docs, "doc_id", lambda new: ledger.parse_ledger_lines(new.select("owner_id", "doc_id", "text"))
-                  .withColumn("month", F.date_format("date", "yyyy-MM")), out_dir, "ledger", run, ("kind", "month"))
-    return rows.join(ledger.latest_uploads(docs), "doc_id", "left_semi")
+    """Ingested posting and reject lines of the latest upload of every ledger."""
+    return ledger_uploads(docs, out_dir, run).join(ledger.latest_uploads(docs), "doc_id", "left_semi")
 
 
 def note_lines(docs: DataFrame, out_dir: str, run: str = "first") -> DataFrame:

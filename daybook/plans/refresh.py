@@ -3,6 +3,7 @@
 Layout under the output folder::
 
     listed/, ingested/                  parsed rows by source and night (see daybook.plans.ingest)
+    amounts/, changes/                  spending totals, changed by each night's uploads (see daybook.plans.spend_totals)
     goals/snapshot=<night>/             the goal list after edits (never edited in place)
     workouts/...                        appended workouts (see daybook.plans.store)
     reports/<night>/<report>/           rebuilt report tables
@@ -26,7 +27,7 @@ from daybook.operators import spending as sp
 from daybook.operators import time_use as tu
 from daybook.operators import workouts as wo
 from daybook.operators.names import canonicalize, load_vocabulary
-from daybook.plans import ingest, store
+from daybook.plans import ingest, spend_totals, store
 from daybook.sources import config, ledger, notes, topics
 from daybook.sources import workout_logs as wl
 
@@ -65,7 +66,8 @@ def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None
 
     rules = tu.load_rules(read("activity_rules"))
     classified = tu.classify(blocks, rules)
-    spend = sp.spend_only(postings.where(F.col("date") <= F.lit(as_of)))
+    # Spending totals change by what the night's uploads add and replace.
+    totals = spend_totals.refresh_totals(read("ledger_docs"), out, run=night).where(F.col("date") <= F.lit(as_of))
     payins = config.payin_entries(read("config_docs"))
     series = co.metric_series(read("metric_days"))
     vocab = load_vocabulary(read("exercise_vocab"))
@@ -76,10 +78,10 @@ def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None
         "time_blocks": blocks,
         "topics": topic_rows,
         "runway_report": sp.runway(
-            sp.current_burn(sp.weighted_burn(sp.monthly_spend(spend))),
+            sp.current_burn(sp.weighted_burn(sp.monthly_spend(totals))),
             sp.latest_net_worth(read("net_worth_snapshots"), as_of)),
         "monthly_net_report": sp.monthly_net(payins, postings),
-        "monthly_category_spend": sp.monthly_category_spend(spend),
+        "monthly_category_spend": sp.monthly_category_spend(totals),
         "time_spent_report": tu.daily_category_hours(classified.where(F.col("date") >= F.lit(TIME_SPENT_START))),
         "goal_progress_report": go.goal_progress(go.active_goals(goal_snapshot, as_of), classified, as_of),
         "callout_feed_report": co.callout_feed(series),

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from daybook import tables
 from daybook.functions.calendar import period_label
-from daybook.operators import balances
+from daybook.operators import balances, level_shifts
+from daybook.operators import payins as pay
 from daybook.operators import spending as sp
 from daybook.operators.callouts import series_spikes
 from daybook.plans import ingest
@@ -144,6 +145,23 @@ def payin_entries(spark: SparkSession, folder: str, out_dir: str | None = None)
     return config.entries_of(ingest.write_once(lines, f"{out_dir or tables.new_run_dir(spark, 'config')}/payins"))
 
 
+def recurring_payments(spark: SparkSession, folder: str, min_months: int = 3) -> DataFrame:
+    """Payments that return month after month, with how long they ran and what they cost."""
+    return sp.recurring_payments(spend(spark, folder), min_months)
+
+
+def payin_ledger_matches(spark: SparkSession, folder: str, max_days: int = pay.MAX_DAYS, max_percent: float = pay.MAX_PERCENT) -> DataFrame:
+    """The income posting that records each pay-in, in ledgers or phone ledgers, or nulls where none does."""
+    income = [ledger.ledger_postings(tables.read(spark, folder, source)).where(F.col("level1") == "Income").withColumn("source", F.lit(source))
+              for source in ("ledger_docs", "phone_ledgers")]
+    return pay.match_payins(payins(spark, folder), income[0].unionByName(income[1]), max_days, max_percent)
+
+
+def spending_level_shifts(spark: SparkSession, folder: str, min_months: int = level_shifts.MIN_MONTHS, penalty: float = level_shifts.PENALTY) -> DataFrame:
+    """The levels that each owner's monthly spending settled at, one after the other."""
+    return level_shifts.level_shifts(monthly_spend(spark, folder), min_months, penalty)
+
+
 def monthly_net_report(spark: SparkSession, folder: str) -> DataFrame:
     """Pay-ins minus all raw postings per owner and month, with a status."""
     return sp.monthly_net(payins(spark, folder), postings(spark, folder))

@@ -10,12 +10,13 @@ functions over numbered lines, independently of the array-based parser.
 _WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _WORD = r"[\p{L}\p{Mn}\p{Mc}\p{Me}\p{Nd}\p{Pc}\x{200c}\x{200d}:]"
 
-LEDGER_LINES_CTE = rf"""
+_LATEST_CTE = """
 latest_ledgers AS (
   SELECT owner_id, doc_id, text FROM (
     SELECT *, row_number() OVER (PARTITION BY owner_id, path ORDER BY uploaded_at DESC, doc_id DESC) AS rn
     FROM ledger_docs) WHERE rn = 1
-),
+),"""
+_PARSED_CTE = rf"""
 ledger_arr AS (
   SELECT owner_id, doc_id, string_split(replace(coalesce(text, ''), chr(13) || chr(10), chr(10)), chr(10)) AS arr
   FROM latest_ledgers
@@ -88,6 +89,9 @@ default_spend AS (
 )"""
 
 
+LEDGER_LINES_CTE = _LATEST_CTE + _PARSED_CTE
+
+
 def _with(body: str) -> str:
     return "WITH " + LEDGER_LINES_CTE.strip() + "\n" + body
 
@@ -140,6 +144,19 @@ MONTHLY_SPEND_SQL = _with("""
 SELECT owner_id, strftime(date, '%Y-%m') AS month, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
 FROM spend GROUP BY ALL""")
 
+RECURRING_PAYMENTS_SQL = _with(""",
+months AS (
+  SELECT owner_id, level1, level2, level3, description, date_trunc('month', date) AS month, count(*) AS payments, sum(amount) AS amount
+  FROM spend GROUP BY ALL
+),
+runs AS (
+  SELECT *, month - to_months(CAST(row_number() OVER (PARTITION BY owner_id, level1, level2, level3, description ORDER BY month) AS INTEGER)) AS run
+  FROM months
+)
+SELECT owner_id, level1, level2, level3, description, strftime(min(month), '%Y-%m') AS first_month, strftime(max(month), '%Y-%m') AS last_month,
+       CAST(count(*) AS INTEGER) AS months, sum(payments) AS payments, CAST(sum(amount) AS DECIMAL(18,2)) AS total
+FROM runs GROUP BY owner_id, level1, level2, level3, description, run HAVING count(*) >= 3""")
+
 _BURN = """
 monthly AS (
   SELECT owner_id, strftime(date, '%Y-%m') AS month, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
@@ -178,3 +195,24 @@ stats AS (
 SELECT owner_id, date, value, rolling_mean, rolling_sd,
        round_even((value - rolling_mean) / rolling_sd * 100, 0) / 100 AS z
 FROM stats WHERE n >= 2 AND value > rolling_mean + 2 * rolling_sd""")
+
+# Here every upload is parsed, not only the latest of each path.
+MONTHLY_SPEND_CHANGES_SQL = """
+WITH uploads AS (
+  SELECT *, source || ' ' || doc_id AS upload,
+         lag(source || ' ' || doc_id) OVER (PARTITION BY source, owner_id, path ORDER BY uploaded_at, doc_id) AS replaced
+  FROM (SELECT 'ledger_docs' AS source, * FROM ledger_docs UNION ALL SELECT 'phone_ledgers', * FROM phone_ledgers)
+),
+latest_ledgers AS (SELECT owner_id, upload AS doc_id, text FROM uploads),""" + _PARSED_CTE + """,
+amounts AS (
+  SELECT doc_id AS upload, strftime(date, '%Y-%m') AS month, level2, sum(amount) AS amount FROM spend GROUP BY ALL
+),
+changes AS (
+  SELECT source, doc_id, month, level2, owner_id, path, uploaded_at, CAST(sum(amount) AS DECIMAL(18,2)) AS change
+  FROM (SELECT u.*, month, level2, amount FROM uploads u JOIN amounts a ON a.upload = u.upload
+        UNION ALL SELECT u.*, month, level2, -amount FROM uploads u JOIN amounts a ON a.upload = u.replaced)
+  GROUP BY ALL HAVING sum(amount) <> 0
+)
+SELECT *, CAST(sum(change) OVER (PARTITION BY source, owner_id, month, level2 ORDER BY uploaded_at, doc_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS total
+FROM changes"""

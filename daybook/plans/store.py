@@ -106,6 +106,7 @@ def append_workouts(spark: SparkSession, logs: DataFrame, stored_workouts: DataF
         return None
     first = groups.select("workout_id", "source_log_id")
     parsed = wl.workout_sets(logs.join(first.select(F.col("source_log_id").alias("log_id")), "log_id", "left_semi"))
+    parsed = parsed.dropDuplicates(["log_id", "line_no", "set_number"])  # a file that is delivered twice repeats its rows
     rows = parsed.join(first, parsed["log_id"] == first["source_log_id"]).select(
         "source_log_id", "workout_id", "owner_id", F.col("date").alias("workout_date"), "muscle_group", "line_no",
         "exercise_name", "set_number", "weight_kg", "reps", "volume", "notes",

@@ -62,6 +62,11 @@ def day_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return tu.day_timeline(classified(spark, folder))
 
 
+def daily_time_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes of every day that an owner's notes cover, cover twice or leave open."""
+    return tu.daily_coverage(blocks(spark, folder))
+
+
 def unclassified_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labels that only the catch-all category matches."""
     return tu.unclassified_labels(blocks(spark, folder), rules(spark, folder))

@@ -65,6 +65,21 @@ FROM classified GROUP BY owner_id, date, category""")
 DAY_TIMELINE_SQL = _with("""
 SELECT owner_id, doc_id, line_no, date, start_min / 60.0 AS start_hour, duration_min / 60.0 AS length_hours,
        activity, category FROM classified""")
+# Counts every minute of every block.
+DAILY_TIME_COVERAGE_SQL = _with(""",
+minutes AS (
+  SELECT owner_id, date, start_min + unnest(range(duration_min)) AS minute FROM blocks
+),
+depths AS (
+  SELECT owner_id, (date + CAST(minute // 1440 AS INTEGER))::DATE AS date, minute % 1440 AS minute, count(*) AS depth
+  FROM minutes GROUP BY ALL
+),
+gaps AS (
+  SELECT *, minute - 1 - coalesce(lag(minute) OVER (PARTITION BY owner_id, date ORDER BY minute), -1) AS gap FROM depths
+)
+SELECT owner_id, date, sum(depth) AS logged_min, count(*) AS covered_min, count(*) FILTER (depth > 1) AS double_min,
+       1440 - count(*) AS untracked_min, greatest(max(gap), 1439 - max(minute)) AS longest_gap_min
+FROM gaps GROUP BY owner_id, date""")
 UNCLASSIFIED_LABELS_SQL = _with("""
 SELECT activity, count(*) AS blocks, count(DISTINCT owner_id) AS owners, sum(duration_min) / 60.0 AS hours
 FROM blocks b
@@ -103,3 +118,16 @@ SELECT owner_id, doc_id, line_no, {strip_sql("regexp_replace(u, '^[0-9]+[.]', ''
 FROM cleaned
 WHERE NOT (starts_with(u, '#') OR starts_with(u, 'Pasted image') OR ends_with(u, 'png'))
   AND {strip_sql("regexp_replace(u, '^[0-9]+[.]', '')")} <> ''"""
+
+
+# Compares all pairs of an owner's topics.
+SIMILAR_TOPICS_SQL = f"""
+WITH forms AS (
+  SELECT DISTINCT owner_id, trim(regexp_replace(nfc_normalize(lower(nfc_normalize(topic))), '{WS}+', ' ', 'g')) AS topic
+  FROM ({TOPIC_INGEST_SQL})
+),
+sets AS (SELECT owner_id, topic, list_distinct(regexp_extract_all(topic, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS words FROM forms)
+SELECT a.owner_id, a.topic AS topic_a, b.topic AS topic_b,
+       len(list_intersect(a.words, b.words)) / len(list_distinct(a.words || b.words)) AS similarity
+FROM sets a JOIN sets b ON a.owner_id = b.owner_id AND a.topic < b.topic
+WHERE len(list_intersect(a.words, b.words)) / len(list_distinct(a.words || b.words)) >= 0.6"""

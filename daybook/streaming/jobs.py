@@ -9,9 +9,9 @@ done. Readers combine the runs:
 - ledgers and notes are upserted by document: each batch also records the
   versions it saw, and the current rows are those of the latest version
   per (owner, path) or (owner, file name), whatever order files arrive in;
-- metric callouts are recomputed for the series a batch touches, from all
-  records stored so far, and the latest recomputation of a series wins,
-  so late and corrected records update or withdraw earlier callouts;
+- metric callouts keep each series in the stream's state, and a batch judges
+  only the days that its records can change; the latest verdict on a day
+  wins, so late and corrected records update or withdraw earlier callouts;
 - workout logs go through the same append step as the batch store, which
   skips workouts already stored, so replays add nothing twice.
 """
@@ -26,9 +26,7 @@ from daybook.operators import callouts as co
 from daybook.plans import store
 from daybook.plans.ingest import exists, is_dir
 from daybook.sources import ledger, notes
-
-# Metric records are stored by series in so many drawers, and a batch opens only those of the series it touches.
-DRAWERS = 256
+from daybook.streaming.series import changed_days
 
 
 def source_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -132,37 +130,32 @@ def day_notes_stream_blocks(spark: SparkSession, folder: str, state_dir: str | N
 
 def metric_batch(state_dir: str, k: float = 2.0, n: int = 7):
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        drawer = F.pmod(F.xxhash64("owner_id", "metric"), F.lit(DRAWERS)).cast("int").alias("drawer")
-        _write(batch.select("owner_id", "metric", "day", "value", "recorded_at", drawer), state_dir, "records", batch_id, "drawer")
-        touched = batch.select("owner_id", "metric").distinct()
-        drawers = [row.drawer for row in touched.select(drawer).distinct().collect()]
-        _write(touched, state_dir, "touched", batch_id)
-        records = spark.read.parquet(f"{state_dir}/records").where(F.col("drawer").isin(drawers)).join(touched, ["owner_id", "metric"], "left_semi")
-        series = co.metric_series(records)
-        found = co.deviation_callouts(series, k, n)
-        _write(found.select("owner_id", "metric", "date", "check", "value", "std_devs_away"), state_dir, "callouts",
-               batch_id)
+        rows = batch.withColumn("day", F.date_from_unix_date("day"))
+        _write(rows, state_dir, "changed_days", batch_id)
+        changed = batch.sparkSession.read.parquet(f"{state_dir}/changed_days/run={batch_id}")
+        stats = co.rolling_stats(changed.where("value IS NOT NULL"), ["owner_id", "metric", "stretch"], "day", n)
+        found = co.find_callouts(stats.where("judged"), co.deviation(k, n), co.deviation(k, n, "drop"))
+        _write(found.select("owner_id", "metric", "date", "check", "value", "std_devs_away"), state_dir, "callouts", batch_id)
 
     return process
 
 
 def current_callouts(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """For each series, the callouts of the latest batch that touched it."""
-    touched = _read_or_none(spark, f"{state_dir}/touched")
-    if touched is None:
+    """For each day of each series, the callouts of the latest batch that judged it."""
+    changed = _read_or_none(spark, f"{state_dir}/changed_days")
+    if changed is None:
         return None
-    latest = touched.groupBy("owner_id", "metric").agg(F.max("run").alias("run"))
+    latest = changed.where("judged").groupBy("owner_id", "metric", F.col("day").alias("date")).agg(F.max("run").alias("run"))
     found = spark.read.parquet(f"{state_dir}/callouts")
-    return found.join(latest, ["owner_id", "metric", "run"], "left_semi").drop("run")
+    return found.join(latest, ["owner_id", "metric", "date", "run"], "left_semi").drop("run")
 
 
 def metric_stream_spikes(spark: SparkSession, folder: str, state_dir: str | None = None,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None, n: int = 7) -> DataFrame:
     """Spike and drop callouts kept current as metric records arrive, including late and corrected ones."""
     state_dir = state_dir or tables.new_run_dir(spark, "metric_stream")
-    run_until_caught_up(source_stream(spark, folder, "metric_days", max_files), f"{state_dir}/_checkpoint",
-                        metric_batch(state_dir))
+    changed = changed_days(source_stream(spark, folder, "metric_days", max_files), n)
+    run_until_caught_up(changed, f"{state_dir}/_checkpoint", metric_batch(state_dir, n=n))
     return current_callouts(spark, state_dir)
 
 

@@ -19,6 +19,7 @@ INPUT_TABLES = (
     "net_worth_snapshots",
     "category_budgets",
     "metric_days",
+    "phone_ledgers",
     "activity_rules",
     "exercise_vocab",
 )

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daybook import tables
+from daybook.operators import callouts as co
 from daybook.plans import store
 from daybook.sources import ledger, notes
 from daybook.streaming import jobs
@@ -70,6 +72,38 @@ def test_metric_stream_withdraws_stale_callouts(spark, tmp_path):
     assert jobs.metric_stream_spikes(spark, folder, state).count() == 0
 
 
+def test_metric_stream_in_parts_equals_the_batch(spark, tmp_path):
+    """Files in any order, the stream stopped between them: late records and corrections end in the batch result."""
+    src = tables.read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "metric_days")
+    odd = spark.createDataFrame(
+        [(1, "steps", dt.date(2024, 3, 5), value, dt.datetime(2026, 1, 1)) for value in (None, float("nan"), 3.0)]
+        + [(1, "steps", dt.date(2024, 3, 9), value, dt.datetime(2026, 1, 1)) for value in (None, float("nan"))], src.schema)
+    everything = src.unionByName(odd).withColumn("part", F.pmod(F.xxhash64(*src.columns), F.lit(5)))
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for part in range(5):
+        everything.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{landing}/metric_days.parquet")
+        if part % 2 == 0:
+            found = jobs.metric_stream_spikes(spark, landing, state, max_files=1)
+    batch = co.deviation_callouts(co.metric_series(everything)).select("owner_id", "metric", "date", "check", "value", "std_devs_away")
+    assert _rows(found) == _rows(batch) and batch.count() > 0
+
+
+def test_workout_stream_restarts(spark, tmp_path):
+    """Logs that land in parts, some of them twice, are stored once, as by one batch."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    files = _land(tables.read(spark, folder, "workout_logs"), landing, "workout_logs", 3, str(tmp_path / "staging"))
+    for name in ("workouts", "workout_sets"):
+        tables.read(spark, folder, name).write.parquet(tables.table_path(landing, name))
+    for i, file in enumerate(files):
+        shutil.copyfile(file, f"{landing}/workout_logs.parquet/again-{i}.parquet")
+        _arrive(file, landing, "workout_logs", i)
+        found = jobs.workout_log_stream_store(spark, landing, state)
+    assert jobs.workout_log_stream_store(spark, landing, state).count() == found.count()
+    once = store.store_workout_logs(spark, folder, str(tmp_path / "once"))
+    assert _rows(found.drop("source_log_id")) == _rows(once.select(*found.columns).drop("source_log_id"))
+
+
 def test_store_appends_once(spark, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     store_dir = str(tmp_path / "store")
