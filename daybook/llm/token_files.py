@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -38,7 +39,8 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 CACHED_WORDS = 400_000
 END_ID = 1
-_STOPS = re.compile(r"(?<=[a-z])(?=[.,](?:[ \n]|$))")
+# Letters that have one lower-case form and nothing to compose with, then stops.
+_PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
 
 
 def file_schema(length: int) -> pa.Schema:
@@ -49,12 +51,19 @@ def file_schema(length: int) -> pa.Schema:
     ])
 
 
+def _byte_letters() -> dict[int, int]:
+    """For each byte, the character that stands for it in the vocabulary: itself if it can be seen, else one from 256 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (byte for byte in range(256) if byte not in seen)
+    return {byte: 256 + k for k, byte in enumerate(hidden)}
+
+
 class WordTokens:
-    """Encodes texts word by word and remembers the ids of words seen lately.
+    """Encodes texts by their distinct words.
 
-    The tokenizer lower-cases, drops white space, and keeps letters, digits and other
-    characters apart, so a text's ids are those of its words in a row, and a comma or
-    full stop after a letter may stand as a word of its own.
+    The tokenizer drops white space and never joins characters across it, so a text's ids are those of its words in a row.
+    Each distinct word of a batch is encoded once. Most are plain letters, with or without stops after them: their ids
+    come from the vocabulary's merges alone, and are remembered. All others go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -63,35 +72,39 @@ class WordTokens:
         self._tokenizer.encode_special_tokens = True
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token files hold 16-bit ids; this vocabulary is larger")
-        self._mark = self._encode("\0")
-        self._words = RecentlyUsed(CACHED_WORDS, self._encode)
-        self._words[""] = b""
+        self._merges = self._tokenizer.model
+        self._hidden = _byte_letters()
+        self._letters = RecentlyUsed(CACHED_WORDS, self._encode_letters)
+        self._stops = {"": b""}
 
     def _encode(self, text: str) -> bytes:
         return array("H", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words that are new in one go, with a mark between them."""
-        known = self._words
-        new = [word for word in words if word not in known and word not in known.older
-               and len(word) <= known.longest and "\0" not in word]
-        for at in range(0, len(new), 1000):
-            some = new[at : at + 1000]
-            ids = np.frombuffer(self._encode(" \0 ".join(some)), "<u2")
-            ends = np.append(np.flatnonzero(ids == np.frombuffer(self._mark, "<u2")[0]), len(ids)).tolist()
-            start, packed = 0, ids.tobytes()
-            for word, end in zip(some, ends, strict=True):
-                self._words.keep(word, packed[2 * start : 2 * end])
-                start = end + 1
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def _encode_letters(self, word: str) -> bytes:
+        as_bytes = word if word.isascii() else word.encode().decode("latin-1").translate(self._hidden)
+        return array("H", [token.id for token in self._merges.tokenize(as_bytes)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if plain is None:
+            return self._encode(word)
+        letters, stops = plain.groups()
+        if stops not in self._stops:
+            self._stops[stops] = self._encode(stops)
+        return self._letters[letters.lower()] + self._stops[stops]
+
+    def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
         """Packed 16-bit ids of each text; a null text has none."""
-        for at in range(0, len(texts), 200):
-            split = [_STOPS.sub(" ", (text or "").encode().lower().decode()).replace("\n", " ").split(" ")
-                     for text in texts[at : at + 200]]
-            self._learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self._words.__getitem__, words))
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        distinct = words.flatten().dictionary_encode()
+        ids = [self._word(word) for word in distinct.dictionary.to_pylist()]
+        packed = pa.array(np.frombuffer(b"".join(ids), "<u2"))
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 2
+        found = pa.LargeListArray.from_arrays(pa.array(ends), packed).take(distinct.indices)
+        text_ends = found.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+        values = found.flatten().to_numpy()
+        for start, end in zip(text_ends, text_ends[1:]):
+            yield values[start:end].tobytes()
 
 
 class _SequenceWriter:
@@ -154,7 +167,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out_dir: str, id_col
         store, folder = fs.FileSystem.from_uri(out_dir)
         name = f"part-{part:06d}.arrow"
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1)), strict=True):
                 if writer is None:
                     store.create_dir(folder)
                     sink = store.open_output_stream(f"{folder}/_{name}.{attempt}")

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -80,6 +81,20 @@ def test_token_files_read_back(spark, tmp_path, length):
     assert len(ids) == len(mask) == length and ids[0] == token_files.END_ID
 
 
+def test_words_with_marks_and_odd_letters_equal_the_library():
+    """Letters that compose, change their length in lower case, or stand beside stops and blanks of all kinds."""
+    library = Tokenizer.from_file(WORDS)
+    library.encode_special_tokens = True
+    pick = random.Random(12)
+    pieces = [*"JHTjhtAaÉéßÿÑσΣİı", "\u030c", "\u0331", "\u0308", "\u0301", ".", ",", ".,", "'s", "'", "7", " ", " ", " ", "\n", "\t", "\xa0", "\xad", "\0", "<|endoftext|>", "漢字", "word"]
+    texts = ["J\u030c", "H\u0331", "T\u0308 x", None, ""] + ["".join(pick.choices(pieces, k=pick.randrange(40))) for _ in range(3000)]
+    with open(WORDS, encoding="utf-8") as file:
+        encoder = token_files.WordTokens(file.read())
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+    assert len(list(encoder.encode(pa.array(texts)[7:20]))) == 13
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     token_files.write_token_files(docs, WORDS, f"{tmp_path}/tokens").write.parquet(f"{tmp_path}/files")
