@@ -1,14 +1,18 @@
 """Time use: classify time blocks by ordered keyword rules and total the hours.
 
-Scale: the rule table is a configuration table of fixed size (a few dozen
-keywords). It is read once and compiled into a single
-ordered CASE expression, so classification is a per-row, codegen'd
-projection: no join, no shuffle, no Python. Totals are grouped
-aggregations with map-side partial aggregation.
+Scale: the rule table is a configuration table. Some dozens of keywords are
+compiled into a single ordered CASE expression, so classification is a
+per-row, codegen'd projection: no join, no shuffle, no Python. With many
+keywords, one pass over each label finds them all by an automaton. Totals are
+grouped aggregations with map-side partial aggregation.
 """
 
 from __future__ import annotations
 
+import math
+
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +24,17 @@ PRODUCTIVE = ("Workout", "Work", "Projects", "Learning", "Reading-Writing", "Med
 LEISURE = ("Chill", "Social")
 GROUPS = {"productive": PRODUCTIVE, "leisure": LEISURE}
 FALLBACK_CATEGORY = "Other"
+MAX_CHAINED_RULES = 300
+MAX_RULES = 1_000_000
 
 CLASSIFIED_COLUMNS = ["owner_id", "doc_id", "line_no", "date", "activity", "duration_min", "category"]
 
 
 def load_rules(activity_rules: DataFrame) -> list[tuple[int, str, str]]:
-    """The (ordinal, category, keyword) rules in order."""
-    rows = activity_rules.select("ordinal", "category", "keyword").distinct().collect()
+    """The (ordinal, category, keyword) rules in order, keywords in lower case. Every task gets them, so their number is limited."""
+    rows = activity_rules.select("ordinal", "category", F.lower("keyword").alias("keyword")).distinct().limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} activity rules")
     return sorted((int(r.ordinal), r.category, r.keyword) for r in rows)
 
 
@@ -45,6 +53,33 @@ def category_expr(activity: Column, rules) -> Column:
     return F.lit(FALLBACK_CATEGORY) if expr is None else expr.otherwise(F.lit(FALLBACK_CATEGORY))
 
 
+def category_by_automaton(activity: Column, rules) -> Column:
+    """The same category as category_expr gives, from one pass over each label, however many keywords there are."""
+    first: dict[str, tuple[int, str]] = {}
+    for ordinal, category, keyword in sorted(rules):
+        first.setdefault(keyword.lower(), (ordinal, category))
+    anywhere = first.pop("", None)
+    built: list[ahocorasick.Automaton] = []
+
+    def automaton() -> ahocorasick.Automaton:
+        if not built:
+            built.append(ahocorasick.Automaton())
+            for keyword, rule in first.items():
+                built[0].add_word(keyword, rule)
+            built[0].make_automaton()
+        return built[0]
+
+    @F.pandas_udf("string")
+    def category(labels: pd.Series) -> pd.Series:
+        def of(label: str | None) -> str:
+            found = [] if label is None or not first else [rule for _, rule in automaton().iter(label)]
+            return min([*found, anywhere or (math.inf, FALLBACK_CATEGORY)] if label is not None else [(0, FALLBACK_CATEGORY)])[1]
+
+        return labels.map({label: of(label) for label in labels.unique()})
+
+    return category(F.lower(activity))
+
+
 def unmatched_expr(activity: Column, rules) -> Column:
     """True when no non-empty keyword occurs in the label (ignoring case)."""
     label = F.lower(activity)
@@ -57,7 +92,8 @@ def unmatched_expr(activity: Column, rules) -> Column:
 
 def classify(blocks: DataFrame, rules) -> DataFrame:
     """Add the category of each block's activity label (all block columns kept)."""
-    return blocks.withColumn("category", category_expr(F.col("activity"), rules))
+    categories = category_expr if len(rules) <= MAX_CHAINED_RULES else category_by_automaton
+    return blocks.withColumn("category", categories(F.col("activity"), rules))
 
 
 def in_group(classified: DataFrame, group: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.text import WS, strip
@@ -30,6 +30,20 @@ def pick_topic(topics: DataFrame, seed: int = 0, overrides: DataFrame | None = N
     return picks.join(o, "owner_id", "left").select("owner_id", F.coalesce("override", "topic").alias("topic"))
 
 
+def draw_quiz(topics: DataFrame, questions: int = 5, seed: int = 0) -> DataFrame:
+    """(owner_id, question, topic): up to `questions` different topics of each owner, drawn by their weight.
+
+    topics has owner_id, topic and weight; a topic that occurs several times has its greatest weight, and one without a
+    weight above 0 is never drawn. Each topic waits for a random time, shorter the more it weighs, and the first ones are asked: this
+    equals drawing one after the other without putting back. The same seed gives the same quiz, and owners are independent.
+    """
+    weighed = topics.groupBy("owner_id", "topic").agg(F.max("weight").alias("weight")).where("weight > 0")
+    chance = (F.xxhash64(F.lit(seed), "owner_id", "topic") / 2.0**64 + 0.5) * (1 - 2.0**-50) + 2.0**-52
+    asked = F.row_number().over(Window.partitionBy("owner_id").orderBy("wait", "topic"))
+    return (weighed.withColumn("wait", -F.log(chance) / F.col("weight")).withColumn("question", asked)
+            .where(F.col("question") <= questions).select("owner_id", "question", "topic"))
+
+
 def common_form(topic: Column) -> Column:
     """Lower case, composed letters, and single spaces."""
     @F.pandas_udf("string")

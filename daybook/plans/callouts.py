@@ -33,6 +33,11 @@ def drop_callouts(spark: SparkSession, folder: str, k: float = 2.0, n: int = 7)
     return co.deviation_callouts(series(spark, folder), k, n, "drop")
 
 
+def robust_callouts(spark: SparkSession, folder: str, k: float = 3.0, n: int = 14) -> DataFrame:
+    """Days whose value lies far from the median of the n rows before, in median deviations."""
+    return co.robust_callouts(series(spark, folder), k, n)
+
+
 def threshold_callouts(spark: SparkSession, folder: str, metric: str = "daily_spend", op: str = ">",
                        threshold: float = 5000) -> DataFrame:
     """Days whose metric value is strictly above or below a threshold."""

@@ -68,3 +68,14 @@ CALLOUT_FEED_REPORT_SQL = _with(
     f"SELECT * FROM ({_deviation('spike')} UNION ALL {_deviation('drop')} UNION ALL "
     f"{_threshold('daily_spend', '>', 5000)} UNION ALL {_threshold('sleep_hours', '<', 5)}) "
     "ORDER BY date DESC, std_devs_away ASC NULLS LAST")
+
+
+ROBUST_CALLOUTS_SQL = "WITH " + SERIES_CTE.strip() + """,
+baselines AS (
+  SELECT *, median(value) OVER w AS usual, mad(value) OVER w * 1.4826 AS deviation, count(*) OVER w AS n
+  FROM series WHERE isfinite(value)
+  WINDOW w AS (PARTITION BY owner_id, metric ORDER BY day ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+)
+SELECT owner_id, metric, day AS date, CASE WHEN value > usual THEN 'Spike in ' ELSE 'Drop in ' END || lower(replace(metric, '_', ' ')) AS "check",
+       value, usual, deviation, round_even((value - usual) / deviation * 100, 0) / 100 AS deviations_away
+FROM baselines WHERE n >= 5 AND deviation > 0 AND abs((value - usual) / deviation) > 3"""

@@ -172,21 +172,29 @@ def rejects_of(lines_df: DataFrame) -> DataFrame:
     return lines_df.where(F.col("kind") == "reject").select(*REJECT_COLUMNS)
 
 
+def _without_comment(line: Column) -> Column:
+    return strip(F.regexp_replace(line, "(?s);.*$", ""))
 
-def _posting(line: Column) -> Column:
-    """A transaction's line without its comment: text, account, amount, and whether the amount is left out."""
-    text = strip(F.regexp_replace(line, "(?s);.*$", ""))
-    has_amount = F.contains(text, F.lit("₹"))
-    signed = "(?s)^([^₹]*?)(-?)₹(-?)([0-9.,]*)"
-    number = F.regexp_replace(F.regexp_extract(text, signed, 4), ",", "")
-    amount = F.when(has_amount & F.regexp_like(number, F.lit(AMOUNT_RE)), number.try_cast("decimal(18,2)"))
-    minus = F.concat(F.regexp_extract(text, signed, 2), F.regexp_extract(text, signed, 3)) != ""
+
+def _at_rupee(text: Column) -> Column:
+    """A line's text, and what stands before and after its first rupee sign; the latter is null without one."""
+    before = F.substring_index(text, "₹", 1)
+    return F.struct(text.alias("text"), before.alias("before"),
+                    F.when(F.contains(text, F.lit("₹")), F.substring(text, F.length(before) + 2, F.length(text))).alias("after"))
+
+
+def _posting(parts: Column) -> Column:
+    """A transaction's posting: text, account, amount, and whether the amount is left out."""
+    text, before, after = parts["text"], parts["before"], parts["after"]
+    number = F.regexp_replace(F.regexp_extract(after, "^-?([0-9.,]*)", 1), ",", "")
+    amount = F.when(F.regexp_like(number, F.lit(AMOUNT_RE)), number.try_cast("decimal(18,2)"))
+    minus_before = F.endswith(before, F.lit("-"))
+    account = F.when(minus_before, F.substring(before, F.lit(1), F.length(before) - 1)).otherwise(before)
     return F.struct(
-        text.alias("text"),
-        F.when(has_amount, strip(F.regexp_extract(text, signed, 1))).otherwise(text).alias("account"),
-        F.when(minus, -amount).otherwise(amount).cast("decimal(28,2)").alias("amount"),
+        text.alias("text"), F.when(after.isNull(), text).otherwise(strip(account)).alias("account"),
+        F.when(minus_before | F.startswith(after, F.lit("-")), -amount).otherwise(amount).cast("decimal(28,2)").alias("amount"),
         # Two spaces or a tab without a rupee sign set off an amount in another currency.
-        (~has_amount & ~F.regexp_like(text, F.lit("\t|  "))).alias("elided"),
+        (after.isNull() & ~F.regexp_like(text, F.lit("\t|  "))).alias("elided"),
     )
 
 
@@ -200,10 +208,12 @@ def ledger_transactions(ledger_docs: DataFrame, opening_balances: bool = False)
     blocks = _blocks(ledger_docs).where(F.regexp_like(header, F.lit(HEADER_RE)))
     if not opening_balances:
         blocks = blocks.where(~F.exists("block", lambda line: F.contains(line, F.lit(OPENING_MARKER))))
-    postings = F.filter(F.transform(F.slice("block", 2, F.size("block")), _posting), lambda posting: posting["text"] != "")
-    rows = blocks.select(
-        "owner_id", "doc_id", "block_no", F.try_to_date(F.regexp_extract(header, HEADER_RE, 1), "yyyy/MM/dd").alias("date"),
-        strip(F.regexp_extract(header, HEADER_RE, 2)).alias("description"), postings.alias("postings"))
+    texts = F.filter(F.transform(F.slice("block", 2, F.size("block")), _without_comment), lambda text: text != "")
+    parsed = F.struct(
+        F.try_to_date(F.regexp_extract(header, HEADER_RE, 1), "yyyy/MM/dd").alias("date"),
+        strip(F.regexp_extract(header, HEADER_RE, 2)).alias("description"), F.transform(F.transform(texts, _at_rupee), _posting).alias("postings"))
+    # Rows made by a generator are parsed once, however often later steps use their columns.
+    rows = blocks.select("owner_id", "doc_id", "block_no", F.inline(F.array(parsed)))
     total = F.aggregate("postings", F.lit(0).cast("decimal(28,2)"),
                         lambda total, posting: (total + F.coalesce(posting["amount"], F.lit(0))).cast("decimal(28,2)"))
     counted = rows.select(
