@@ -42,11 +42,13 @@ def split_budget(leaves: DataFrame, weights: Weights, levels: tuple[str, ...], t
     """leaves (levels, tokens) with the budget of each.
 
     Siblings are ordered by capacity per weight: those below the common level are filled, the others share the rest by weight.
+    What lies below a node of weight 0 is no capacity of its ancestors.
     """
-    nodes = leaves.select(*levels, "tokens", F.lit(float(tokens)).alias("budget"))
+    taking = reduce(lambda a, b: a & b, (_weight(weights, list(levels[:k])) > 0 for k in range(1, len(levels) + 1)))
+    nodes = leaves.select(*levels, "tokens", F.when(taking, F.col("tokens")).otherwise(0).alias("usable"), F.lit(float(tokens)).alias("budget"))
     for k in range(1, len(levels) + 1):
         path, parent = list(levels[:k]), list(levels[: k - 1])
-        family = nodes.groupBy(*path).agg((F.sum("tokens") * epochs).cast("double").alias("capacity"), F.first("budget").alias("parent_budget"))
+        family = nodes.groupBy(*path).agg((F.sum("usable") * epochs).cast("double").alias("capacity"), F.first("budget").alias("parent_budget"))
         family = family.withColumn("weight", _weight(weights, path)).withColumn("fill", F.try_divide("capacity", "weight"))
         everyone = Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
         ordered = everyone.orderBy(F.col("fill").asc_nulls_last(), *path)
@@ -57,7 +59,7 @@ def split_budget(leaves: DataFrame, weights: Weights, levels: tuple[str, ...], t
         common = F.max(F.when(~full, F.col("level"))).over(everyone)
         shares = family.select(*path, F.when(full, F.col("capacity")).otherwise(F.coalesce(F.col("weight") * common, F.lit(0.0))).alias("budget"))
         nodes = nodes.drop("budget").join(shares, path)
-    return nodes
+    return nodes.drop("usable")
 
 
 def _order(id_column: Column, epoch: Column, seed: int) -> Column:

@@ -52,6 +52,42 @@ def test_shortage_goes_to_siblings_first(spark):
     assert {row[0]: round(row[1], 6) for row in found} == {"a": 510, "b": 1490, "c": 0}
 
 
+def plain_budgets(node, budget, epochs):
+    """Budgets of a tree {name: (weight, tokens or subtree)} by filling the siblings that run short one at a time."""
+    def capacity(weight, below):
+        return 0 if not weight else below * epochs if isinstance(below, int) else sum(capacity(*child) for child in below.values())
+
+    shares, open_names, left = dict.fromkeys(node, 0.0), {name for name, child in node.items() if capacity(*child)}, budget
+    while open_names:
+        level = left / sum(node[name][0] for name in open_names)
+        short = {name for name in open_names if capacity(*node[name]) <= level * node[name][0]}
+        shares |= {name: capacity(*node[name]) if short else level * node[name][0] for name in short or open_names}
+        left -= sum(shares[name] for name in short or open_names)
+        open_names = open_names - short if short else set()
+    for name, (_, below) in node.items():
+        yield from [((name,), shares[name])] if isinstance(below, int) else (((name, *path), share) for path, share in plain_budgets(below, shares[name], epochs))
+
+
+def test_left_out_leaves_are_no_capacity(spark):
+    leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 900), ("b", "x", 1000)], "top string, leaf string, tokens bigint")
+    found = mixing.split_budget(leaves, {("a", "y"): 0.0}, ("top", "leaf"), 1000, 1).collect()
+    assert {(row.top, row.leaf): round(row.budget, 6) for row in found} == {("a", "x"): 100, ("a", "y"): 0, ("b", "x"): 900}
+
+
+def test_budgets_equal_a_plain_recursion(spark):
+    pick = random.Random(13)
+    for _ in range(4):
+        tree = {top: (pick.choice([0, 1, 1, 2.5]), {lang: (pick.choice([0, 1, 3]), {leaf: (pick.choice([0, 1, 1, 2]), pick.choice([1, 50, 3000]))
+                for leaf in "xyz"[: pick.randint(1, 3)]}) for lang in "mn"}) for top in "abcd"}
+        rows = [(top, lang, leaf, tokens) for top, (_, langs) in tree.items() for lang, (_, below) in langs.items() for leaf, (_, tokens) in below.items()]
+        weights = {(top,): weight for top, (weight, _) in tree.items()}
+        weights |= {(top, lang): weight for top, (_, langs) in tree.items() for lang, (weight, _) in langs.items()}
+        weights |= {(top, lang, leaf): weight for top, (_, langs) in tree.items() for lang, (_, below) in langs.items() for leaf, (weight, _) in below.items()}
+        budget = pick.choice([100, 5000, 10**6])
+        found = mixing.split_budget(spark.createDataFrame(rows, "a string, b string, c string, tokens bigint"), weights, ("a", "b", "c"), budget, 2).collect()
+        assert {(row.a, row.b, row.c): row.budget for row in found} == pytest.approx(dict(plain_budgets(tree, budget, 2)))
+
+
 @pytest.mark.parametrize(("share", "epochs"), [(0.5, 1), (2.3, 3)])
 def test_mix_takes_seeded_prefixes(spark, tmp_path, share, epochs):
     rows = [(i, "w " * (i % 7), "x" if i % 3 else None, f"s{i % 2}") for i in range(1500)]
