@@ -27,6 +27,10 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, ascii_uppercase, ascii_lowercase), path
 
 
+# Labels under which countries register domains, then any last label.
+SUFFIX = r"(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]*"
+
+
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Column]:
     """The longest fitting rule and its verdict, or nulls. A rule is a host and the start of a path, such as ``net/es/``.
 
@@ -43,9 +47,9 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
 
 
 def domain_levels(host: Column) -> tuple[Column, Column]:
-    """Suffix and registered domain: a suffix is the last label, or two where a country follows a short label (co.uk)."""
-    suffix = F.regexp_extract(host, r"(?:^|\.)((?:[a-z]{2,3}\.[a-z]{2}|[^.]*))$", 1)
-    registered = F.regexp_extract(host, r"([^.]*\.(?:[a-z]{2,3}\.[a-z]{2}|[^.]*))$", 1)
+    """Suffix and registered domain: a suffix is the last label, or two where a country has registrations below a general one (co.uk)."""
+    suffix = F.regexp_extract(host, rf"(?:^|\.)({SUFFIX})$", 1)
+    registered = F.regexp_extract(host, rf"([^.]*\.(?:{SUFFIX}))$", 1)
     return suffix, F.when(registered == "", host).otherwise(registered)
 
 

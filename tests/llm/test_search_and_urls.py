@@ -56,3 +56,20 @@ def test_reputation_needs_evidence(spark):
     assert found["spam.a.org"].bad_share_low > 0.9
     assert found["new.b.org"].bad_share_low < 0.5
     assert found["good.c.org"].bad_share < found["new.c.org"].bad_share < 0.5
+
+
+def test_registered_domains(spark):
+    hosts = {"www.bit.ly": ("ly", "bit.ly"), "x.ibm.de": ("de", "ibm.de"), "a.b.co.uk": ("co.uk", "b.co.uk"), "localhost": ("localhost", "localhost"), "": ("", ""),
+             "co.uk": ("co.uk", "co.uk"), "www.example.com": ("com", "example.com")}
+    found = spark.createDataFrame([(host,) for host in hosts], "host string").select("host", *url_filter.domain_levels(F.col("host"))).collect()
+    assert {row[0]: (row[1], row[2]) for row in found} == hosts
+
+
+def test_a_bad_host_is_blocked_unless_a_rule_allows_it(spark):
+    """Made-up pages: nearly all of one host are bad, and a few of every other one."""
+    rows = [(i, f"http://{host}/{i}", i % 40 == 0 or (host.startswith("bad") and i % 40 > 1))
+            for host in ("bad.a.org", "www.a.org", "b.org", "bad.com") for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, bad boolean")
+    found = url_filter.judge_urls(pages, RULES, bad=F.col("bad")).select("host", "rule", "verdict").distinct().collect()
+    assert {tuple(row) for row in found} == {
+        ("bad.a.org", None, "block"), ("www.a.org", None, "allow"), ("b.org", None, "allow"), ("bad.com", "com/", "allow")}
