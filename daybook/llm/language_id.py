@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from daybook.llm.workers import once_per_worker
 
 TRAINING_DOCUMENTS = 1000  # at most, per language; up to this number Spark ranks within tasks before it shuffles
-MAX_GRAMS = 200_000  # most frequent runs of four bytes per model; bounds what the driver holds
+SLICES = 64  # of each language, when training documents are chosen
 BLOCK = 1 << 20
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -125,17 +125,20 @@ class ByteTrees:
         return names.tolist(), np.where(with_letters, share, 0.0)
 
 
-def learn_languages(labelled: DataFrame, id_column: str = "doc_id", documents: int = TRAINING_DOCUMENTS,
-                    max_grams: int = MAX_GRAMS) -> ByteTrees:
+def learn_languages(labelled: DataFrame, id_column: str = "doc_id", documents: int = TRAINING_DOCUMENTS) -> ByteTrees:
     """Context trees from up to `documents` whole texts of each language, chosen by a hash of their ids.
 
-    Rows with a null text or language are left out; without any row left, every text is of unknown language.
+    Rows with a null text or language are left out; without any row left, every text is of unknown language. Every other
+    language is learnt, however short its texts. The driver holds the counts of these documents' runs of four bytes.
     """
     known = labelled.selectExpr(f"`{id_column}` AS doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("lang", "doc_id").withColumn("place", F.row_number().over(first)).where(F.col("place") <= documents)
+    chosen = known.select("lang", "doc_id", F.xxhash64("doc_id").alias("drawn"))
+    # First within slices of each language, so that a frequent one is not ordered by a single task.
+    for group in (["lang", F.pmod("drawn", F.lit(SLICES))], ["lang"]):
+        first = Window.partitionBy(*group).orderBy("drawn", "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(first)).where(F.col("place") <= documents)
     # Ids are chosen without their texts, and there are few of them, so texts are not shuffled.
-    counts = count_grams(known.join(F.broadcast(chosen.select("lang", "doc_id")), ["lang", "doc_id"], "left_semi")).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toPandas()
+    counts = count_grams(known.join(F.broadcast(chosen.select("lang", "doc_id")), ["lang", "doc_id"], "left_semi")).toPandas()
     langs = sorted(counts["lang"].unique())
     index = counts["lang"].map({lang: i for i, lang in enumerate(langs)}).to_numpy(np.int64)
     if not langs:
