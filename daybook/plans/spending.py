@@ -233,3 +233,10 @@ def ledger_balance_check(spark: SparkSession, folder: str) -> DataFrame:
 def account_balance_history(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly change and closing balance of every ledger account, opening balances included."""
     return balances.account_balances(ledger.ledger_transactions(tables.read(spark, folder, "ledger_docs"), opening_balances=True))
+
+
+def ledger_account_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts of an owner whose names differ only in case, spaces or one typo, in ledgers and phone ledgers together."""
+    postings = [balances.account_postings(ledger.ledger_transactions(tables.read(spark, folder, source), opening_balances=True))
+                for source in ("ledger_docs", "phone_ledgers")]
+    return balances.renamed_accounts(postings[0].unionByName(postings[1]))
