@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import tables
+from daybook.operators import routines
 from daybook.operators import time_use as tu
 from daybook.plans import ingest
 from daybook.sources import notes
@@ -67,6 +68,11 @@ def daily_time_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return tu.daily_coverage(blocks(spark, folder))
 
 
+def daily_routines(spark: SparkSession, folder: str, min_days: int = routines.MIN_DAYS, min_share: float = routines.MIN_SHARE) -> DataFrame:
+    """Categories of activities that follow one another on many of an owner's days."""
+    return routines.daily_routines(classified(spark, folder), min_days, min_share)
+
+
 def unclassified_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labels that only the catch-all category matches."""
     return tu.unclassified_labels(blocks(spark, folder), rules(spark, folder))
