@@ -26,10 +26,11 @@ SORTED_TOGETHER = 400_000  # words
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MAX_REPEATED_FRACTION = 0.3
+LONG_REPEAT = 2 * WINDOW
+MAX_LONG_REPEATED_FRACTION = 0.1
 MAX_REPEAT = 50
 
-_FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
+_FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_long_repeat_words", "longest_repeat"]
 
 
 class _Numbers(dict):
@@ -100,8 +101,8 @@ def _spans(reach: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.arange(len(reach)) + reach) > np.arange(len(reach))
 
 
-def _repeats(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Repeated words and longest repeat of each document."""
+def _repeats(documents: list[list[bytes]]) -> np.ndarray:
+    """Words in repeats, words in long repeats, and the longest repeat, with a row for each document."""
     sizes = np.array([len(words) for words in documents])
     number = _Numbers()
     words = np.concatenate([np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in documents])
@@ -109,7 +110,8 @@ def _repeats(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     reach = repeat_lengths((owner << 32) | words)
     longest = np.zeros(len(sizes), np.int64)
     np.maximum.at(longest, owner[reach > 0], reach[reach > 0])
-    return np.bincount(owner[_spans(reach)], minlength=len(sizes)), longest
+    covered = (np.bincount(owner[_spans(np.where(reach >= shortest, reach, 0))], minlength=len(sizes)) for shortest in (WINDOW, LONG_REPEAT))
+    return np.stack([*covered, longest], axis=1)
 
 
 def _line_copies(text: bytes) -> int:
@@ -129,33 +131,34 @@ def _measure(texts: list[bytes]) -> np.ndarray:
         held.append(words)
         size += len(words)
         if size >= SORTED_TOGETHER or i == len(texts) - 1:
-            rows[first : i + 1, 4], rows[first : i + 1, 5] = _repeats(held)
+            rows[first : i + 1, 4:] = _repeats(held)
             held, first, size = [], i + 1, 0
     return rows
 
 
 def repetition(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: bool = False) -> DataFrame:
-    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, longest_repeat) of every whole text.
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_long_repeat_words, longest_repeat) of every whole text.
 
     Words are runs of characters other than ASCII white space. word_chars counts their characters,
     n_symbols those of ``#*$%&|<>``, n_dup_lines the lines with a word that equal an earlier line,
     n_repeat_words the words inside any run of 8 words or more that occurs twice (overlaps count),
-    longest_repeat the words of the longest such run. A null or empty text has 0 everywhere.
+    n_long_repeat_words those inside such a run of 16 words or more, longest_repeat the words of the longest such run. A null or empty text has 0 everywhere.
     Rows are taken one by one, so repeated rows and null ids stay. With `carry`, the whole input row is
     added as a struct named document, which saves a join where rows are filtered.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _measure([text or b"" for text in batch.column(1).to_pylist()])
-            carried = batch.columns[2:]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, rows.T), *carried],
-                                             ["doc_id", *_FIELDS, *batch.schema.names[2:]])
+            ids, texts = batch.columns[:2] if not carry else map(batch.column(0).field, (id_column, text_column))
+            rows = _measure([text or b"" for text in texts.cast(pa.binary()).to_pylist()])
+            carried = [batch.column(0)] if carry else []
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, rows.T), *carried], schema.names)
 
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"),
-                        *([F.struct(*docs.columns).alias("document")] if carry else []))
-    schema = StructType([texts.schema["doc_id"], *(StructField(name, LongType()) for name in _FIELDS), *texts.schema.fields[2:]])
-    return texts.mapInArrow(run, schema)
+    # With the whole row carried along, its text is taken from there instead of being sent twice.
+    sent = docs.select(F.struct(*docs.columns).alias("document") if carry else F.col(id_column), *([] if carry else [F.col(text_column)]))
+    schema = StructType([StructField("doc_id", docs.schema[id_column].dataType), *(StructField(name, LongType()) for name in _FIELDS),
+                         *(sent.schema.fields if carry else [])])
+    return sent.mapInArrow(run, schema)
 
 
 def fails_base_rules() -> Column:
@@ -165,6 +168,9 @@ def fails_base_rules() -> Column:
 
 
 def repeats_little() -> Column:
-    """True where repeated spans cover a limited part of the words and none of them is long."""
-    return ((F.col("n_repeat_words") <= MAX_REPEATED_FRACTION * F.col("n_words"))
+    """True where long repeats cover a limited part of the words and none of them is very long.
+
+    Short repeats are left to the base rules: phrases and a headline return in many good texts, longer passages seldom do.
+    """
+    return ((F.col("n_long_repeat_words") <= MAX_LONG_REPEATED_FRACTION * F.col("n_words"))
             & (F.col("longest_repeat") <= MAX_REPEAT))

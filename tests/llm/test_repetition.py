@@ -23,6 +23,11 @@ def brute(words, window=8):
     return sum(inside), longest
 
 
+def long_repeats(words):
+    """Words inside any run of 16 or more that occurs twice."""
+    return brute(words, 16)[0]
+
+
 def made_up_documents(n):
     pick = random.Random(4)
     for _ in range(n):
@@ -36,7 +41,7 @@ def test_equals_brute_force(spark):
     found = {row.doc_id: row for row in repetition.repetition(docs, carry=True).collect()}
     for i, words in enumerate(documents):
         row = found[i]
-        assert (row.n_repeat_words, row.longest_repeat) == brute(words)
+        assert (row.n_repeat_words, row.longest_repeat, row.n_long_repeat_words) == (*brute(words), long_repeats(words))
         assert (row.n_words, row.word_chars) == (len(words), sum(map(len, words)))
         assert row.document.n_words == "clash"
 
@@ -46,6 +51,16 @@ def test_lines_symbols_and_empty_texts(spark):
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (None, "\n \n"), (1, text)], "doc_id bigint, text string")
     rows = repetition.repetition(docs).withColumns(
         {"failed": repetition.fails_base_rules(), "little": repetition.repeats_little()}).orderBy(F.col("doc_id").asc_nulls_last()).collect()
-    assert [tuple(row) for row in rows[:2]] == [(1, 10, 29, 2, 2, 0, 0, True, True)] * 2
-    assert all(tuple(row)[1:] == (0, 0, 0, 0, 0, 0, True, True) for row in rows[2:])
+    assert [tuple(row) for row in rows[:2]] == [(1, 10, 29, 2, 2, 0, 0, 0, True, True)] * 2
+    assert all(tuple(row)[1:] == (0, 0, 0, 0, 0, 0, 0, True, True) for row in rows[2:])
     assert repetition.repetition(docs.limit(0)).count() == 0
+
+
+def test_long_repeats_are_judged_apart_from_the_base_rules(spark):
+    """A sentence of 20 words said twice among 210 passes the base rules, as do many repeated phrases of 8."""
+    other = [f"w{i}" for i in range(170)]
+    sentence, phrases = [f"s{i}" for i in range(20)], [f"p{i}" for i in range(8)]
+    texts = [sentence + other + sentence, phrases + other + phrases + other[50:56], other, other + [f"x{i}" for i in range(51)] * 2 + [f"y{i}" for i in range(600)]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id int, text string")
+    rows = repetition.repetition(docs).select("doc_id", repetition.fails_base_rules(), repetition.repeats_little()).orderBy("doc_id").collect()
+    assert [tuple(row) for row in rows] == [(0, False, False), (1, False, True), (2, False, True), (3, False, False)]
