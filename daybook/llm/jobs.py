@@ -62,8 +62,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     Returns doc_id, n_tokens, ids_sha256 (of the ids as little-endian 32-bit integers), decoded_sha256.
     """
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = tokens.encode_texts(read(spark, folder, "documents"), ranks)
-    return tokens.decode_ids(encoded, ranks).select(
+    return tokens.round_trip(read(spark, folder, "documents"), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -83,7 +82,8 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition figures of every document, and whether it passes the base rules and the limits on repeated spans.
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, longest_repeat, base_failed, kept.
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_long_repeat_words,
+    longest_repeat, base_failed, kept.
     """
     return (repetition.repetition(read(spark, folder, "documents"))
             .withColumn("base_failed", repetition.fails_base_rules())

@@ -27,7 +27,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.tokens import RecentlyUsed
 from daybook.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -49,10 +48,10 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_set(text: bytes, word_hash) -> np.ndarray:
+def shingle_set(text: bytes) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles; a text of fewer words is one shingle, an empty one has none."""
     words = text.lower().split()
-    hashes = np.fromiter(map(word_hash, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(SHINGLE_WORDS, len(words))
     if not size:
         return hashes
@@ -122,19 +121,14 @@ def _may_be_similar(one: str, other: str, shingles: Column) -> Column:
             & (whole(lambda a, b: _filled(a.bitwiseXOR(b)) - slope * _filled(a.bitwiseOR(b))) <= start))
 
 
-def _word_hashes() -> RecentlyUsed:
-    return RecentlyUsed(300_000, xxhash.xxh3_64_intdigest)
-
-
 def sketches(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_id, bands) of (doc_id, text) rows; set_id and bands are null for empty sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _word_hashes()
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                found = shingle_set(text.as_py() or b"", hashes.__getitem__)
+                found = shingle_set(text.as_py() or b"")
                 rows.append((len(found), hashlib.blake2b(found, digest_size=16).digest(), band_keys(found))
                             if len(found) else (0, None, None))
             sizes, ids, bands = zip(*rows, strict=True) if rows else ((), (), ())
@@ -148,10 +142,9 @@ def full_sets(docs: DataFrame) -> DataFrame:
     """(node, shingles, tags) of (doc_id, text) rows: packed sorted shingle hashes, and bits for estimates."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _word_hashes()
         for batch in batches:
             for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
-                found = [shingle_set(text.as_py() or b"", hashes.__getitem__) for text in part.column(1)]
+                found = [shingle_set(text.as_py() or b"") for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([shingles.tobytes() for shingles in found], pa.binary()),
                     pa.array([tags(shingles) for shingles in found], pa.list_(pa.int64()))], ["node", "shingles", "tags"])

@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +124,8 @@ class ByteBpe:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
-def _bpe_column(table: DataFrame, rank_path: str, column: str, output: str, apply) -> DataFrame:
+def _bpe_columns(table: DataFrame, rank_path: str, steps: dict[str, tuple[str, Callable]], kept: list[str]) -> DataFrame:
+    """The kept columns of the table and of the binary columns that steps make, each from one before it."""
     with open(rank_path, "rb") as file:
         rank_file = file.read()
     encoder = once_per_worker(table.sparkSession, lambda: ByteBpe(rank_file))
@@ -133,11 +134,21 @@ def _bpe_column(table: DataFrame, rank_path: str, column: str, output: str, appl
         bpe = encoder()
         for batch in batches:
             for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE)):
-                made = pa.array((apply(bpe, value) for value in part.column(column).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, made], [*part.schema.names, output])
+                columns = dict(zip(part.schema.names, part.columns))
+                for output, (source, apply) in steps.items():
+                    columns[output] = pa.array((apply(bpe, value) for value in columns[source].to_pylist()), pa.binary())
+                yield pa.RecordBatch.from_arrays([columns[name] for name in kept], kept)
 
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in table.dtypes)
-    return table.mapInArrow(run, f"{fields}, `{output}` binary")
+    kinds = dict(table.dtypes) | dict.fromkeys(steps, "binary")
+    return table.mapInArrow(run, ", ".join(f"`{name}` {kinds[name]}" for name in kept))
+
+
+_ENCODE = ("text", lambda bpe, text: bpe.encode(text or ""))
+_DECODE = ("ids", lambda bpe, ids: bpe.decode(ids or b""))
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.selectExpr(f"`{id_column}` AS doc_id", f"`{text_column}` AS text")
 
 
 def encode_texts(docs: DataFrame, rank_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -146,12 +157,14 @@ def encode_texts(docs: DataFrame, rank_path: str, id_column: str = "doc_id", tex
     A null or empty text has no ids. Rows are taken one by one: repeated rows,
     null ids and further columns change nothing.
     """
-    texts = docs.selectExpr(f"`{id_column}` AS doc_id", f"`{text_column}` AS text")
-    encoded = _bpe_column(texts, rank_path, "text", "ids", lambda bpe, text: bpe.encode(text or ""))
-    return encoded.select("doc_id", "ids")
+    return _bpe_columns(_texts(docs, id_column, text_column), rank_path, {"ids": _ENCODE}, ["doc_id", "ids"])
 
 
 def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
     """(doc_id, ids, decoded): the bytes that each row's packed ids stand for; null ids count as none."""
-    return _bpe_column(encoded.select("doc_id", "ids"), rank_path, "ids", "decoded",
-                       lambda bpe, ids: bpe.decode(ids or b""))
+    return _bpe_columns(encoded.select("doc_id", "ids"), rank_path, {"decoded": _DECODE}, ["doc_id", "ids", "decoded"])
+
+
+def round_trip(docs: DataFrame, rank_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, ids, decoded): encode_texts and then decode_ids, in one pass by the same workers."""
+    return _bpe_columns(_texts(docs, id_column, text_column), rank_path, {"ids": _ENCODE, "decoded": _DECODE}, ["doc_id", "ids", "decoded"])

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import xxhash
 
 from daybook.llm import near_duplicates as nd
 
@@ -73,7 +72,7 @@ def test_short_copies_in_one_bucket(spark):
     passage, found = words(12), []
     for _ in range(200):
         text = passage + words(24)
-        found += [nd.shingle_set(" ".join(text + words(5)).encode(), xxhash.xxh3_64_intdigest) for _ in range(2)]
+        found += [nd.shingle_set(" ".join(text + words(5)).encode()) for _ in range(2)]
     members = spark.createDataFrame([(1, i, i, len(x)) for i, x in enumerate(found)], "bucket bigint, node bigint, component bigint, size bigint")
     sets = spark.createDataFrame([(i, nd.tags(x).tolist()) for i, x in enumerate(found)], "node bigint, tags array<bigint>")
     left = {tuple(sorted(row)) for row in nd._rest(members, sets).collect()}

@@ -57,6 +57,7 @@ def test_encode_and_decode_tables(spark, library):
     found = tokens.decode_ids(tokens.encode_texts(docs, RANKS), RANKS).collect()
     expected = sorted((str(i), np.array(library.encode_ordinary(text or ""), "<u4").tobytes(), (text or "").encode()) for i, text, _ in rows)
     assert sorted((str(row.doc_id), bytes(row.ids), bytes(row.decoded)) for row in found) == expected
+    assert tokens.round_trip(docs, RANKS).collect() == found
     assert tokens.encode_texts(docs.limit(0), RANKS).count() == 0
 
 
