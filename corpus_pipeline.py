@@ -46,7 +46,7 @@ def draw_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, n_tokens, packed ids, and a digest of the text that the ids decode to."""
     ranks = jobs.tokenizer_file("byte_bpe_50k.tiktoken")
-    return tokens.decode_ids(tokens.encode_texts(docs, ranks), ranks).select(
+    return tokens.round_trip(docs, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
