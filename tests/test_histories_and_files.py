@@ -72,6 +72,18 @@ def test_imported_files_give_the_same_rows(spark, tmp_path):
     assert [(row.owner_id, row.duration_min, row.activity) for row in notes.time_blocks(files.day_notes(imported), None, None).collect()] == [(7, 90, "Läsa")]
 
 
+def test_files_are_listed_by_tasks(spark, tmp_path):
+    for owner in ("7", "8", "x"):
+        for name in ("a.ledger", "b.ledger", "c.txt", ".hidden.ledger"):
+            os.makedirs(tmp_path / "ledger" / owner, exist_ok=True)
+            (tmp_path / "ledger" / owner / name).write_text("" if name[0] == "b" else name)
+    found = files.read_documents(spark, str(tmp_path), "{ledger,note}/[^8]/*.ledger")
+    assert found.inputFiles() == []  # the driver keeps no list of files
+    assert sorted((row.owner_id, row.path, row.text) for row in found.collect()) == [(7, "a.ledger", "a.ledger"), (7, "b.ledger", "")]
+    assert {row.modified_at.timestamp() for row in found.where("path = 'a.ledger'").collect()} == {
+        os.stat(tmp_path / "ledger/7/a.ledger").st_mtime_ns // 1_000_000 / 1000}
+
+
 LEDGER = """2024/01/01 Starting Balances
   Assets:Bank  ₹1,000.00
   Equity
