@@ -68,6 +68,12 @@ def test_robust_callouts_by_hand(spark):
     assert co.robust_callouts(_series(spark, *[5.0] * 9, 50.0)).count() == 0
 
 
+def test_robust_callouts_sort_each_baseline_once(spark):
+    found = co.robust_callouts(_series(spark, 10.0, 12.0, 10.0, 14.0, 12.0, 100.0))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(baseline") == 1 and plan.count("sort_array") == 2
+
+
 def test_robust_callouts_match_reference_sql(spark, duck, folder):
     assert_same_rows(callouts.robust_callouts(spark, folder), duck, callouts_sql.ROBUST_CALLOUTS_SQL)
 
